@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.config import CUSTOMER_COLUMNS, FEATURE_COLUMNS, LOOKBACK_DAYS, WEEKLY_DIVISOR
@@ -106,7 +106,13 @@ def activity_extract(
     recent = events_in_window(events, as_of, days, closed_above).select(
         "customer_id", "event_id", "event_date", "feature_used", "session_minutes"
     )
-    activity = customer_activity(recent)
+    return extract_from_activity(customers, customer_activity(recent))
+
+
+def extract_from_activity(customers: DataFrame, activity: DataFrame) -> DataFrame:
+    """Join per-customer activity (``event_count``, days, ``features_used``,
+    ``minutes_sum``) to the distinct customers rows, multiplying counts and sums
+    by the number of identical copies of each row."""
     rows = distinct_customer_rows(customers)
     joined = rows.join(activity, "customer_id", "left")
     copies = F.col("copies")
@@ -124,11 +130,16 @@ def activity_extract(
     )
 
 
-def nullable_features(extract: DataFrame, as_of: _dt.date, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The 11-column feature table derived from an extract, NULLs kept."""
-    today = day_literal(as_of)
+def nullable_features(extract: DataFrame, as_of, days: int = LOOKBACK_DAYS, keep: tuple = ()) -> DataFrame:
+    """The 11-column feature table derived from an extract, NULLs kept.
+
+    ``as_of`` is a date, or a date column when each row has its own (snapshots);
+    ``keep`` names extra columns carried in front.
+    """
+    today = as_of if isinstance(as_of, Column) else day_literal(as_of)
     total = F.col("total_events")
     return extract.select(
+        *keep,
         F.col("customer_id"),
         F.col("plan_type"),
         total.alias("total_events"),
@@ -145,10 +156,11 @@ def nullable_features(extract: DataFrame, as_of: _dt.date, days: int = LOOKBACK_
     )
 
 
-def fill_feature_defaults(features: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+def fill_feature_defaults(features: DataFrame, days: int = LOOKBACK_DAYS, keep: tuple = ()) -> DataFrame:
     """Fill the NULLs of idle customers: counts, minutes, rate and breadth 0, recency
     ``days``, renewal -1.  Tenure stays NULL where the signup day is unknown."""
     return features.select(
+        *keep,
         "customer_id",
         "plan_type",
         F.coalesce("total_events", F.lit(0)).cast("bigint").alias("total_events"),
@@ -163,6 +175,12 @@ def fill_feature_defaults(features: DataFrame, days: int = LOOKBACK_DAYS) -> Dat
     )
 
 
+def features_from_activity(customers: DataFrame, activity: DataFrame, as_of, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The filled feature table from per-customer activity of the window."""
+    extract = extract_from_activity(customers, activity)
+    return fill_feature_defaults(nullable_features(extract, as_of, days), days).select(*FEATURE_COLUMNS)
+
+
 def customer_features(
     customers: DataFrame,
     events: DataFrame,
@@ -173,3 +191,73 @@ def customer_features(
     """The filled 11-column customer feature table, as one lazy plan."""
     extract = activity_extract(customers, events, as_of, days, closed_above)
     return fill_feature_defaults(nullable_features(extract, as_of, days), days).select(*FEATURE_COLUMNS)
+
+
+def month_ends(first: _dt.date, last: _dt.date) -> list[_dt.date]:
+    """Every last day of a month from ``first`` to ``last``, both included."""
+    out = []
+    year, month = first.year, first.month
+    while True:
+        nxt = _dt.date(year + month // 12, month % 12 + 1, 1)
+        end = nxt - _dt.timedelta(days=1)
+        if end > last:
+            return out
+        if end >= first:
+            out.append(end)
+        year, month = nxt.year, nxt.month
+
+
+def snapshot_features(
+    customers: DataFrame, events: DataFrame, snapshot_days: list[_dt.date], days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Point-in-time filled feature tables for several ``as_of`` days in one pass.
+
+    Each event is sent to the snapshots whose closed window [d - days, d]
+    holds its day (at most a few), by filtering a literal array of the
+    snapshot days and exploding it; then one aggregation keyed by
+    ``(as_of, customer_id)`` serves every snapshot.  Customers rows join
+    the snapshots they had signed up by.  No snapshot sees a later event.
+    """
+    day_array = F.array(*[F.lit(d) for d in snapshot_days])
+    first = min(snapshot_days) - _dt.timedelta(days=days)
+    last = max(snapshot_days)
+    bounded = events.where(lower_bound(events, "event_date", first) & upper_bound(events, "event_date", last))
+    event_day = F.col("event_date").cast("date")
+    routed = bounded.select(
+        F.explode(
+            F.filter(day_array, lambda d: (d >= event_day) & (F.date_sub(d, days) <= event_day))
+        ).alias("as_of"),
+        "customer_id",
+        "event_id",
+        "event_date",
+        "feature_used",
+        "session_minutes",
+    )
+    activity = routed.groupBy("as_of", "customer_id").agg(
+        F.count("event_id").alias("event_count"),
+        F.max(F.col("event_date").cast("date")).alias("last_active_date"),
+        F.min(F.col("event_date").cast("date")).alias("first_event_date"),
+        F.count_distinct("feature_used").alias("features_used"),
+        F.sum("session_minutes").alias("minutes_sum"),
+    )
+    rows = distinct_customer_rows(customers)
+    per_snapshot = rows.select(
+        F.explode(F.filter(day_array, lambda d: F.col("signup_date") <= d)).alias("as_of"), *rows.columns
+    )
+    joined = per_snapshot.join(activity, ["as_of", "customer_id"], "left")
+    copies = F.col("copies")
+    extract = joined.select(
+        "as_of",
+        "customer_id",
+        "plan_type",
+        "signup_date",
+        "contract_end_date",
+        F.coalesce(F.col("event_count") * copies, F.lit(0)).cast("bigint").alias("total_events"),
+        "last_active_date",
+        "first_event_date",
+        F.coalesce(F.col("features_used"), F.lit(0)).cast("bigint").alias("features_used"),
+        (F.col("minutes_sum") * copies).alias("total_session_mins"),
+        "churned",
+    )
+    nullable = nullable_features(extract, F.col("as_of"), days, keep=("as_of",))
+    return fill_feature_defaults(nullable, days, keep=("as_of",)).select("as_of", *FEATURE_COLUMNS)
