@@ -26,9 +26,8 @@ def latest_scores(scores: DataFrame, keys: tuple = ("customer_id",)) -> DataFram
     latest = F.max(
         F.struct("scored_at", "score_id", "model_version", "churn_prob")
     ).alias("s")
-    return usable_scores(scores).groupBy(*keys).agg(latest).select(
-        *keys, "s.score_id", "s.model_version", "s.scored_at", "s.churn_prob"
-    )
+    fields = [f"s.{c}" for c in ("score_id", "model_version", "scored_at", "churn_prob") if c not in keys]
+    return usable_scores(scores).groupBy(*keys).agg(latest).select(*keys, *fields)
 
 
 def latest_score_per_customer(scores: DataFrame) -> DataFrame:

@@ -191,11 +191,11 @@ TOP_RISK_CUSTOMERS_SQL = f"""
 WITH l AS ({LATEST_SCORE_PER_CUSTOMER_SQL}),
 top AS (SELECT row_number() OVER (ORDER BY churn_prob DESC, customer_id ASC)::INTEGER AS rank, *
         FROM l ORDER BY churn_prob DESC, customer_id ASC LIMIT 100),
-a AS (SELECT customer_id, count(DISTINCT (plan_type, contract_end_date)) AS pairs,
-             min((plan_type, contract_end_date)) AS pair FROM customers GROUP BY customer_id)
+a AS (SELECT customer_id, count(DISTINCT struct_pack(p := plan_type, d := contract_end_date)) AS pairs,
+             min(struct_pack(p := plan_type, d := contract_end_date)) AS pair FROM customers GROUP BY customer_id)
 SELECT top.rank, top.customer_id, top.churn_prob, top.model_version,
-       CASE WHEN a.pairs = 1 THEN a.pair.plan_type END AS plan_type,
-       CASE WHEN a.pairs = 1 THEN a.pair.contract_end_date END AS contract_end_date
+       CASE WHEN a.pairs = 1 THEN a.pair.p END AS plan_type,
+       CASE WHEN a.pairs = 1 THEN a.pair.d END AS contract_end_date
 FROM top LEFT JOIN a USING (customer_id)
 """
 
