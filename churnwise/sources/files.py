@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV settings shared by export and read-back.  White space is kept on both
-# sides, NULL is an empty field and an empty string is written quoted, so
-# text survives the round trip exactly.
+# sides, NULL is an empty field and an empty string is written quoted (""),
+# so text survives the round trip exactly.
 _CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The reader would turn a quoted empty field into NULL as well; it is read as
+# this marker instead and turned back into the empty string.
+_EMPTY_MARKER = "\u0000empty\u0000"
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of comma-separated parts, each with a header line.
@@ -31,13 +35,21 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder with a declared schema; a malformed line fails the job."""
-    return (
+    raw = (
         spark.read.options(**_CSV_OPTIONS)
+        .option("emptyValue", _EMPTY_MARKER)
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .schema(schema)
         .csv(path)
     )
+    cols = [
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType)
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    return raw.select(*cols)
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
