@@ -18,7 +18,7 @@ generation and scales with the number of partitions of the log.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,51 +50,72 @@ def request_items(requests: DataFrame) -> DataFrame:
     ``id_valid`` (False when the id is NULL, or null or not text in a batch
     item), ``features_v`` (the item's inputs as a VARIANT object, NULL when
     missing).  A batch of zero items gives no row.
+
+    Each parse is its own projection and later steps refer to its column, so
+    a body or item is parsed once however many rules look at it.
     """
-    endpoint = F.col("endpoint")
-    single = endpoint == F.lit(SINGLE_ENDPOINT)
-    batch = endpoint == F.lit(BATCH_ENDPOINT)
     body = F.col("body")
+    single = F.col("endpoint") == F.lit(SINGLE_ENDPOINT)
+    batch = F.col("endpoint") == F.lit(BATCH_ENDPOINT)
     # A /predict body must be one JSON object; wrapping it in brackets lets the
     # same array parser split and validate it.  A batch body must be an array
     # whose elements are all objects.
-    single_elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), _ELEMENTS)
-    batch_elements = F.from_json(body, _ELEMENTS)
-    elements = (
-        F.when(single & _is_object_text(body), single_elements)
-        .when(batch & F.startswith(F.ltrim(body), F.lit("[")), batch_elements)
+    parsed = requests.select(
+        "request_id",
+        "endpoint",
+        F.col("customer_id").alias("query_customer_id"),
+        F.when(single & _is_object_text(body), F.from_json(F.concat(F.lit("["), body, F.lit("]")), _ELEMENTS))
+        .when(batch & F.startswith(F.ltrim(body), F.lit("[")), F.from_json(body, _ELEMENTS))
+        .alias("parsed"),
     )
+    elements = F.col("parsed")
     shape_ok = (
         elements.isNotNull()
         & F.when(single, F.size(elements) == 1).otherwise(F.lit(True))
         & F.forall(elements, lambda e: e.isNotNull() & _is_object_text(e))
     )
-    staged = requests.select(
-        "request_id",
-        "endpoint",
-        F.col("customer_id").alias("query_customer_id"),
-        F.when(shape_ok, elements).alias("elements"),
+    staged = parsed.select(
+        "request_id", "endpoint", "query_customer_id", F.when(shape_ok, elements).alias("elements")
     )
-    valid_bodies = staged.where(F.col("elements").isNotNull()).select(
+    exploded = staged.where(F.col("elements").isNotNull()).select(
         "request_id", "endpoint", "query_customer_id", F.posexplode("elements").alias("position", "element")
     )
-    item = F.try_parse_json("element")
+    as_variant = exploded.select(
+        "request_id", "endpoint", "query_customer_id", "position", F.try_parse_json("element").alias("item")
+    )
     is_single = F.col("endpoint") == F.lit(SINGLE_ENDPOINT)
-    id_v = F.variant_get(item, "$.customer_id", "variant")
-    id_type = _type_of(id_v)
-    batch_id = F.when(id_v.isNull(), F.lit(UNKNOWN_CUSTOMER)).when(id_type == "STRING", F.variant_get(id_v, "$", "string"))
-    customer_id = F.when(is_single, F.col("query_customer_id")).otherwise(batch_id)
-    batch_id_ok = id_v.isNull() | (id_type == "STRING")
-    id_valid = F.when(is_single, F.col("query_customer_id").isNotNull()).otherwise(batch_id_ok)
-    features_v = F.when(is_single, item).otherwise(F.variant_get(item, "$.features", "variant"))
-    items = valid_bodies.select(
+    located = as_variant.select(
+        "request_id",
+        "endpoint",
+        "query_customer_id",
+        "position",
+        F.variant_get("item", "$.customer_id", "variant").alias("id_v"),
+        F.when(is_single, F.col("item")).otherwise(F.variant_get("item", "$.features", "variant")).alias("features_v"),
+    )
+    typed = located.select(
+        "request_id",
+        "endpoint",
+        "query_customer_id",
+        "position",
+        "id_v",
+        _type_of(F.col("id_v")).alias("id_type"),
+        "features_v",
+        _type_of(F.col("features_v")).alias("features_type"),
+    )
+    id_v, id_type = F.col("id_v"), F.col("id_type")
+    batch_id = F.when(id_v.isNull(), F.lit(UNKNOWN_CUSTOMER)).when(
+        id_type == "STRING", F.variant_get(id_v, "$", "string")
+    )
+    items = typed.select(
         "request_id",
         "endpoint",
         F.col("position").cast("int").alias("position"),
         F.lit(True).alias("body_valid"),
-        customer_id.alias("customer_id"),
-        id_valid.alias("id_valid"),
-        F.when(_type_of(features_v).startswith("OBJECT"), features_v).alias("features_v"),
+        F.when(is_single, F.col("query_customer_id")).otherwise(batch_id).alias("customer_id"),
+        F.when(is_single, F.col("query_customer_id").isNotNull())
+        .otherwise(id_v.isNull() | (id_type == "STRING"))
+        .alias("id_valid"),
+        F.when(F.col("features_type").startswith("OBJECT"), F.col("features_v")).alias("features_v"),
     )
     bad_bodies = staged.where(F.col("elements").isNull()).select(
         "request_id",
@@ -108,20 +129,6 @@ def request_items(requests: DataFrame) -> DataFrame:
     return items.unionByName(bad_bodies)
 
 
-def _field(features_v: Column, name: str) -> tuple[Column, Column, Column]:
-    """(present, is_number_like, value as double) of one input field."""
-    v = F.variant_get(features_v, f"$.{name}", "variant")
-    kind = _type_of(v)
-    present = v.isNotNull() & (kind != "VOID")
-    number = F.try_variant_get(v, "$", "double")
-    parsed_text = F.trim(F.try_variant_get(v, "$", "string")).try_cast("double")
-    value = (
-        F.when(kind.isin(*_NUMBER_TYPES, "DECIMAL"), number)
-        .when(kind == "STRING", parsed_text)
-    )
-    return present, value.isNotNull(), value
-
-
 def _is_finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
@@ -136,56 +143,80 @@ def _in_range(name: str, x: Column) -> Column:
     return x >= 0
 
 
-def with_inputs(items: DataFrame) -> DataFrame:
-    """Add the seven inputs as doubles: a number as is, decimal text as its
-    number, NaN and Infinity as such, anything else NULL."""
-    cols = [F.col(c) for c in items.columns]
-    for name in MODEL_INPUTS:
-        _, _, value = _field(F.col("features_v"), name)
-        cols.append(value.alias(name))
-    return items.select(*cols)
+_ITEM_COLUMNS = ("request_id", "endpoint", "position", "body_valid", "customer_id", "id_valid", "features_v")
+
 
+def checked_items(requests: DataFrame) -> DataFrame:
+    """Items with the seven inputs as doubles and their error codes.
 
-def item_errors(items: DataFrame) -> Column:
-    """Error codes of an item, in rule order, at most one per subject."""
+    An input is a JSON number as is, decimal text (trimmed) as its number,
+    NaN and Infinity as such, and NULL otherwise.  Each field is taken out of
+    the item once (``_v_*``), typed once (``_k_*``) and converted once; the
+    rules then read those columns.
+    """
+    items = request_items(requests)
+    base = [F.col(c) for c in _ITEM_COLUMNS]
+    fields = items.select(
+        *base, *[F.variant_get("features_v", f"$.{n}", "variant").alias(f"_v_{n}") for n in MODEL_INPUTS]
+    )
+    kinds = fields.select(
+        *base,
+        *[F.col(f"_v_{n}") for n in MODEL_INPUTS],
+        *[_type_of(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in MODEL_INPUTS],
+    )
+    values = []
+    for n in MODEL_INPUTS:
+        v, kind = F.col(f"_v_{n}"), F.col(f"_k_{n}")
+        values.append(
+            F.when(kind.isin(*_NUMBER_TYPES, "DECIMAL"), F.try_variant_get(v, "$", "double"))
+            .when(kind == "STRING", F.trim(F.try_variant_get(v, "$", "string")).try_cast("double"))
+            .alias(n)
+        )
+    converted = kinds.select(*base, *[F.col(f"_k_{n}") for n in MODEL_INPUTS], *values)
+    body_ok = F.col("body_valid")
+    has_features = body_ok & F.col("features_v").isNotNull()
     codes = [
-        F.when(~F.col("body_valid"), F.lit("body:invalid")),
-        F.when(F.col("body_valid") & ~F.col("id_valid"), F.lit("customer_id:invalid")),
-        F.when(F.col("body_valid") & F.col("features_v").isNull(), F.lit("features:missing")),
+        F.when(~body_ok, F.lit("body:invalid")),
+        F.when(body_ok & ~F.col("id_valid"), F.lit("customer_id:invalid")),
+        F.when(body_ok & F.col("features_v").isNull(), F.lit("features:missing")),
     ]
-    has_features = F.col("body_valid") & F.col("features_v").isNotNull()
-    for name in MODEL_INPUTS:
-        present, numeric, value = _field(F.col("features_v"), name)
+    for n in MODEL_INPUTS:
+        kind, x = F.col(f"_k_{n}"), F.col(n)
         codes.append(
             F.when(~has_features, F.lit(None))
-            .when(~present, F.lit(f"{name}:missing"))
-            .when(~numeric, F.lit(f"{name}:not_number"))
-            .when(~_is_finite(value), F.lit(f"{name}:not_finite"))
-            .when(~_in_range(name, value), F.lit(f"{name}:out_of_range"))
+            .when(kind.isNull() | (kind == "VOID"), F.lit(f"{n}:missing"))
+            .when(x.isNull(), F.lit(f"{n}:not_number"))
+            .when(~_is_finite(x), F.lit(f"{n}:not_finite"))
+            .when(~_in_range(n, x), F.lit(f"{n}:out_of_range"))
         )
-    return F.array_compact(F.array(*codes))
+    return converted.select(
+        "request_id",
+        "endpoint",
+        "position",
+        "body_valid",
+        "customer_id",
+        *MODEL_INPUTS,
+        F.array_compact(F.array(*codes)).alias("errors"),
+    )
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """One row per item of a usable body: ids and the seven inputs as doubles."""
-    items = request_items(requests).where(F.col("body_valid"))
-    return with_inputs(items).select("request_id", "endpoint", "position", "customer_id", *MODEL_INPUTS)
+    return checked_items(requests).where(F.col("body_valid")).select(
+        "request_id", "endpoint", "position", "customer_id", *MODEL_INPUTS
+    )
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Every item (or unusable body) with ``valid`` and its ``errors``."""
-    items = request_items(requests)
-    checked = items.withColumn("errors", item_errors(items))
-    return checked.select(
+    return checked_items(requests).select(
         "request_id", "endpoint", "position", "customer_id", (F.size("errors") == 0).alias("valid"), "errors"
     )
 
 
 def validated_items(requests: DataFrame) -> DataFrame:
     """Items with ``valid``, ``errors`` and the seven inputs, for scoring."""
-    items = request_items(requests)
-    checked = with_inputs(items).withColumn("errors", item_errors(items))
-    return checked.select(
+    return checked_items(requests).select(
         "request_id",
         "endpoint",
         "position",
@@ -199,37 +230,48 @@ def validated_items(requests: DataFrame) -> DataFrame:
 def batch_first_errors(validated: DataFrame) -> DataFrame:
     """Per rejected batch request: its invalid item with the smallest position.
 
-    ``min_by`` is an aggregate, so a batch of many items is reduced on the
-    map side before the shuffle.
+    ``min_by`` ordered by the position of invalid items only (NULL for valid
+    ones, which ``min_by`` skips) is an aggregate, so a batch of many items
+    is reduced on the map side before the shuffle; requests without an
+    invalid item come out NULL and are dropped after the aggregate.  No
+    filter on the derived ``valid`` column sits below the aggregate, where
+    the optimizer would rewrite it in terms of the raw parsing expressions.
     """
-    bad = validated.where((F.col("endpoint") == F.lit(BATCH_ENDPOINT)) & ~F.col("valid"))
-    first = F.min_by(F.struct("position", "customer_id", "errors"), F.col("position")).alias("f")
-    return bad.groupBy("request_id").agg(first).select(
-        "request_id", F.col("f.position").alias("position"), "f.customer_id", "f.errors"
+    batches = validated.where(F.col("endpoint") == F.lit(BATCH_ENDPOINT))
+    invalid_position = F.when(~F.col("valid"), F.col("position"))
+    first = F.min_by(F.struct("position", "customer_id", "errors"), invalid_position).alias("f")
+    return (
+        batches.groupBy("request_id")
+        .agg(first)
+        .where(F.col("f").isNotNull())
+        .select("request_id", F.col("f.position").alias("position"), "f.customer_id", "f.errors")
     )
 
 
 def validation_error_counts(validated: DataFrame) -> DataFrame:
-    """Items and distinct requests per endpoint and error code."""
-    codes = validated.where(~F.col("valid")).select(
-        "endpoint", "request_id", F.explode(F.array_distinct("errors")).alias("code")
-    )
+    """Items and distinct requests per endpoint and error code (valid items explode to nothing)."""
+    codes = validated.select("endpoint", "request_id", F.explode(F.array_distinct("errors")).alias("code"))
     return codes.groupBy("endpoint", "code").agg(
         F.count(F.lit(1)).alias("items"), F.count_distinct("request_id").alias("requests")
     )
 
 
-def valid_batch_items(validated: DataFrame) -> DataFrame:
-    """Items of batch requests whose every item is valid (all or nothing per batch).
+def accepted_items(validated: DataFrame) -> DataFrame:
+    """Items of requests whose every item is valid: all or nothing per request.
 
-    Rejected batches are removed with a left-anti join on their ids, which
-    is enforced by the plan itself rather than by a side effect.
+    The verdict is a minimum over a window partitioned by request, bounded by
+    the size of one request; the filter on it stays above the window.
     """
-    batches = validated.where(F.col("endpoint") == F.lit(BATCH_ENDPOINT))
-    rejected = batches.where(~F.col("valid")).select("request_id").distinct()
-    return batches.join(rejected, "request_id", "left_anti")
+    whole_request = Window.partitionBy("request_id")
+    verdict = F.min(F.col("valid").cast("int")).over(whole_request)
+    return validated.withColumn("_request_valid", verdict).where(F.col("_request_valid") == 1).drop("_request_valid")
+
+
+def valid_batch_items(validated: DataFrame) -> DataFrame:
+    """Items of batch requests whose every item is valid, in order and with repeats."""
+    return accepted_items(validated.where(F.col("endpoint") == F.lit(BATCH_ENDPOINT)))
 
 
 def valid_single_items(validated: DataFrame) -> DataFrame:
     """Valid ``/predict`` requests."""
-    return validated.where((F.col("endpoint") == F.lit(SINGLE_ENDPOINT)) & F.col("valid"))
+    return accepted_items(validated.where(F.col("endpoint") == F.lit(SINGLE_ENDPOINT)))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from churnwise.config import DEFAULT_AS_OF, DEFAULT_THRESHOLD, MODEL_INPUTS, TEST_SIZE, TUNED_THRESHOLD
 from churnwise.functions.dates import to_date_value
 from churnwise.functions.numeric import round_half_up
+from churnwise.functions.tiers import risk_tier
 from churnwise.operators import metrics as M
 from churnwise.operators import model as ML
 from churnwise.operators import prepare as P
@@ -359,8 +360,15 @@ def customer_scoring(
     return spark.read.schema(records.schema).json(f"{out}/predictions")
 
 
-def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.validated_items(load_score_requests(spark, table_path(tables_dir, "score_requests")))
+def _validated(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Validated request items, stored once under ``out`` and read back.
+
+    Predictions and rejects both read the stored items, so each body is
+    parsed once, and the stored table cuts the lineage.
+    """
+    items = R.validated_items(load_score_requests(spark, table_path(tables_dir, "score_requests")))
+    write_table(items, f"{out}/validated")
+    return spark.read.parquet(f"{out}/validated")
 
 
 def score_items(model: PipelineModel, items: DataFrame, threshold: float = TUNED_THRESHOLD) -> DataFrame:
@@ -372,7 +380,7 @@ def score_items(model: PipelineModel, items: DataFrame, threshold: float = TUNED
         "customer_id",
         round_half_up("p", 4).alias("churn_prob"),
         (F.col("p") >= F.lit(float(threshold))).alias("churn_flag"),
-        ML.risk_tier("p").alias("risk_tier"),
+        risk_tier("p").alias("risk_tier"),
     )
 
 
@@ -386,7 +394,7 @@ def request_batch_scoring(
     """Items of valid batch requests scored; one error record per rejected batch."""
     model, _ = load_stored_model(spark, model_path, tables_dir)
     out = out_dir or new_work_dir(spark, "request_batch_scoring")
-    validated = _validated(spark, tables_dir)
+    validated = _validated(spark, tables_dir, out)
     write_json_records(R.batch_first_errors(validated), f"{out}/errors")
     records = score_items(model, R.valid_batch_items(validated), threshold)
     write_json_records(records, f"{out}/predictions")
@@ -403,7 +411,7 @@ def single_request_scoring(
     """Valid ``/predict`` requests scored; rejected requests written with their errors."""
     model, _ = load_stored_model(spark, model_path, tables_dir)
     out = out_dir or new_work_dir(spark, "single_request_scoring")
-    validated = _validated(spark, tables_dir)
+    validated = _validated(spark, tables_dir, out)
     singles = validated.where(F.col("endpoint") == F.lit(R.SINGLE_ENDPOINT))
     write_json_records(singles.where(~F.col("valid")).select("request_id", "customer_id", "errors"), f"{out}/rejected")
     records = score_items(model, R.valid_single_items(validated), threshold).drop("position")
