@@ -52,10 +52,11 @@ def plan_classes(features: DataFrame) -> DataFrame:
 def encode_plan(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """Add ``plan_encoded``; rows whose plan is NULL or not in ``classes`` drop.
 
-    The class table holds one row per plan name, so it is broadcast.
+    The class table has one row per distinct plan name.  Its size depends on
+    the data, so no broadcast is forced: adaptive execution broadcasts it
+    when its measured size is under the broadcast threshold.
     """
-    codes = F.broadcast(classes.select("plan_type", "plan_encoded"))
-    return rows.join(codes, "plan_type", "inner")
+    return rows.join(classes.select("plan_type", "plan_encoded"), "plan_type", "inner")
 
 
 def inputs_present(df: DataFrame, names=MODEL_INPUTS) -> Column:
@@ -118,6 +119,16 @@ def split_quotas(class_counts: dict, test_size: float = TEST_SIZE) -> dict:
     return quotas
 
 
+def bucket_bits_for(largest_class: int, rows_per_bucket: int = 50_000) -> int:
+    """Hash-bucket bits so a bucket holds about ``rows_per_bucket`` rows of the
+    largest class; between 10 and 16 bits (the offsets table stays small
+    enough to broadcast)."""
+    bits = 10
+    while bits < 16 and (largest_class >> bits) > rows_per_bucket:
+        bits += 1
+    return bits
+
+
 def _split_hash(seed: int, key_cols) -> Column:
     return F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in key_cols])
 
@@ -129,14 +140,15 @@ def stratified_split(
     test_size: float = TEST_SIZE,
     seed: int = SPLIT_SEED,
     key_cols: tuple = ("customer_id",),
-    bucket_bits: int = 10,
+    bucket_bits: int | None = None,
 ) -> DataFrame:
     """Add ``split`` (``train`` or ``test``) with exactly the quota of test rows per class.
 
     Rows of a class are ordered by a seeded hash of ``key_cols`` (ties broken
     by every column), and the first ``quota`` rows are test.  No window runs
     over a whole class: rows are counted per class and hash bucket (a table of
-    at most 2^bucket_bits rows per class), running offsets are taken on that
+    at most 2^bucket_bits rows per class, sized from the class counts when
+    they are computed here), running offsets are taken on that
     small table, and only the single bucket of each class that straddles the
     quota is ranked row by row.  The assignment depends only on the data and
     the seed, never on the partitioning.
@@ -144,6 +156,8 @@ def stratified_split(
     if quotas is None:
         counts = {r[label]: r["n"] for r in rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
         quotas = split_quotas(counts, test_size)
+        bucket_bits = bucket_bits or bucket_bits_for(max(counts.values()))
+    bucket_bits = bucket_bits or 10
     hashed = rows.withColumn("_h", _split_hash(seed, key_cols)).withColumn(
         "_bucket", F.shiftrightunsigned(F.col("_h"), 64 - bucket_bits)
     )

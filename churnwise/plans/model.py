@@ -137,7 +137,8 @@ def prepare_training_data(
     )
     class_counts = {r["churned"]: r["n"] for r in encoded.groupBy("churned").agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = P.split_quotas(class_counts, test_size)
-    split = P.stratified_split(encoded, "churned", quotas, test_size, key_cols=("customer_id",))
+    bits = P.bucket_bits_for(max(class_counts.values()))
+    split = P.stratified_split(encoded, "churned", quotas, test_size, key_cols=("customer_id",), bucket_bits=bits)
     write_table(split, f"{out}/prepared", partition_by=["split"])
     prepared = spark.read.parquet(f"{out}/prepared")
     stats_df = P.fit_scaler(prepared.where(F.col("split") == "train"))
@@ -338,7 +339,7 @@ def customer_scoring(
     model, classes = load_stored_model(spark, model_path, tables_dir, as_of)
     out = out_dir or new_work_dir(spark, "customer_scoring")
     features = build_customer_features(spark, tables_dir, _as_of(as_of), out).features
-    coded = features.join(F.broadcast(classes), "plan_type", "left")
+    coded = features.join(classes, "plan_type", "left")
     missing = [F.when(F.col(c).isNull(), F.lit(f"{c}:missing")) for c in MODEL_INPUTS[:-1]]
     reasons = F.array_compact(
         F.array(
