@@ -147,8 +147,7 @@ def prepare_training_data(
     scaled = P.apply_scaler(prepared, stats).select("customer_id", "split", *MODEL_INPUTS, "churned")
     write_table(scaled, f"{out}/splits", partition_by=["split"])
     prep = Preparation(out, build.rows, quarantined, prepared, classes, stats)
-    if out_dir is None:
-        _PREPARATIONS[key] = prep
+    _PREPARATIONS[key] = prep
     return prep
 
 
@@ -218,8 +217,8 @@ def train_model(
         f"{prep.out_dir}/importances"
     )
     run = TrainingRun(prep, model, model_path, ranked)
-    if out_dir is None and params is None:
-        _RUNS[key] = run
+    if params is None:
+        _RUNS[key] = run  # later scoring in this session uses the latest chain for this as_of
     return run
 
 
