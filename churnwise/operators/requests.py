@@ -259,12 +259,12 @@ def validation_error_counts(validated: DataFrame) -> DataFrame:
 def accepted_items(validated: DataFrame) -> DataFrame:
     """Items of requests whose every item is valid: all or nothing per request.
 
-    The verdict is a minimum over a window partitioned by request, bounded by
+    The decision is a minimum over a window partitioned by request, bounded by
     the size of one request; the filter on it stays above the window.
     """
     whole_request = Window.partitionBy("request_id")
-    verdict = F.min(F.col("valid").cast("int")).over(whole_request)
-    return validated.withColumn("_request_valid", verdict).where(F.col("_request_valid") == 1).drop("_request_valid")
+    all_valid = F.min(F.col("valid").cast("int")).over(whole_request)
+    return validated.withColumn("_request_valid", all_valid).where(F.col("_request_valid") == 1).drop("_request_valid")
 
 
 def valid_batch_items(validated: DataFrame) -> DataFrame:

@@ -142,3 +142,9 @@ def test_csv_round_trip_keeps_text_and_nulls(spark, work_dir):
     write_csv(df, f"{work_dir}/csv")
     back = read_csv(spark, f"{work_dir}/csv", FEATURES_SCHEMA)
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_feature_view_report_equals_dataframe_report(spark):
+    out = feat.customer_features(_customers(spark), _events(spark), AS_OF)
+    jobs.feature_view(spark, out, "features_under_test")
+    assert jobs.view_report(spark, "features_under_test").collect() == jobs.feature_report(out).collect()

@@ -61,3 +61,29 @@ def test_saved_model_scores_the_same(spark, run, tmp_path):
 def test_missing_model_path_is_clear(spark, tmp_path):
     with pytest.raises(ML.ModelNotFoundError, match="no stored churn model"):
         ML.load_model(spark, str(tmp_path / "nowhere"))
+
+
+def test_table_and_request_routes_agree(spark, run):
+    import json
+
+    from churnwise.operators import requests as R
+    from churnwise.sources.tables import SCORE_REQUESTS_SCHEMA
+
+    in_rules = (
+        (F.col("days_since_active") >= 0) & (F.col("weekly_event_rate") >= 0) & (F.col("tenure_days") >= 0)
+        & (F.col("total_session_mins") >= 0) & F.col("feature_breadth").between(0, 1)
+        & (F.col("plan_encoded") <= 2)  # dirty plan names get codes above 2, which requests may not carry
+    )
+    prepared = run.preparation.prepared.where(in_rules)
+    rows = prepared.orderBy("customer_id").limit(25).select("customer_id", *MODEL_INPUTS).collect()
+    assert len(rows) == 25
+    table = spark.createDataFrame(rows, run.preparation.prepared.select("customer_id", *MODEL_INPUTS).schema)
+    direct = ML.predictions(ML.probability(run.model, table)).collect()
+    requests = spark.createDataFrame(
+        [(i, None, "/predict", str(r["customer_id"]), json.dumps({n: r[n] for n in MODEL_INPUTS}))
+         for i, r in enumerate(rows)],
+        SCORE_REQUESTS_SCHEMA,
+    )
+    routed = jobs.score_items(run.model, R.valid_single_items(R.validated_items(requests))).collect()
+    key = lambda r: (r["customer_id"], r["churn_prob"], r["churn_flag"], r["risk_tier"])
+    assert sorted(map(key, direct)) == sorted(map(key, routed))
