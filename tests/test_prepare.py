@@ -2,6 +2,8 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from churnwise.config import MODEL_INPUTS
@@ -73,3 +75,15 @@ def test_plan_codes_in_code_point_order(spark):
     rows = spark.createDataFrame([("pro",), ("free",), ("Pro",), ("enterprise",), (None,), ("pro ",)], "plan_type string")
     codes = {r["plan_type"]: r["plan_encoded"] for r in P.plan_classes(rows).collect()}
     assert codes == {"Pro": 0, "enterprise": 1, "free": 2, "pro": 3, "pro ": 4}
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.dictionaries(st.integers(0, 3), st.integers(2, 10_000), min_size=1, max_size=4))
+def test_quota_laws(class_counts):
+    quotas = P.split_quotas(class_counts)
+    n = sum(class_counts.values())
+    assert sum(quotas.values()) == -(-n // 5)
+    for label, count in class_counts.items():
+        share = -(-n // 5) * count / n
+        assert math.floor(share) <= quotas[label] <= math.floor(share) + 1
+        assert quotas[label] <= count
