@@ -207,7 +207,10 @@ def stream_events_ingest(
             fresh = rows.join(stored, cond, "left_anti")
         except Exception:  # first batch: nothing stored yet
             fresh = rows
-        fresh.write.mode("append").partitionBy("event_day").parquet(table_dir)
+        # One file per touched day and batch: without the exchange every task
+        # would add a file to every day it saw, and later batches would read
+        # ever more small files.
+        fresh.repartition("event_day").write.mode("append").partitionBy("event_day").parquet(table_dir)
 
     run_available(events.writeStream.foreachBatch(handle), checkpoint, "events_ingest")
     return spark.read.parquet(table_dir).select(*_INGESTED_COLUMNS)
