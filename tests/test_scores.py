@@ -1,7 +1,6 @@
 import datetime as dt
 import os
 
-
 from churnwise.operators import metrics as M
 from churnwise.operators import scores as S
 from churnwise.sources.tables import CHURN_SCORES_SCHEMA, CUSTOMERS_SCHEMA, load_churn_scores, load_customers, table_path
