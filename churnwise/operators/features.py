@@ -18,10 +18,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.config import CUSTOMER_COLUMNS, FEATURE_COLUMNS, LOOKBACK_DAYS, WEEKLY_DIVISOR
+from churnwise.config import CUSTOMER_COLUMNS, FEATURE_COLUMNS, LOOKBACK_DAYS, MODEL_INPUTS, WEEKLY_DIVISOR
 from churnwise.functions.dates import day_literal, days_between, lower_bound, upper_bound
 from churnwise.functions.numeric import round_half_up
 
@@ -261,3 +261,50 @@ def snapshot_features(
     )
     nullable = nullable_features(extract, F.col("as_of"), days, keep=("as_of",))
     return fill_feature_defaults(nullable, days, keep=("as_of",)).select("as_of", *FEATURE_COLUMNS)
+
+
+# Numeric model inputs watched for drift (the plan code is categorical) and the
+# percentiles reported for each.
+DRIFT_INPUTS = MODEL_INPUTS[:-1]
+DRIFT_LEVELS = (0.1, 0.5, 0.9)
+
+
+def snapshot_input_drift(
+    snapshots: DataFrame, inputs: tuple = DRIFT_INPUTS, levels: tuple = DRIFT_LEVELS, accuracy: int = 10000
+) -> DataFrame:
+    """Distribution of each numeric model input per snapshot day, and its month-on-month move.
+
+    One aggregation keyed by ``as_of`` computes, for every input at once, the
+    non-NULL count, mean, population deviation and ``percentile_approx``
+    sketches (mergeable, so they are built partially on the map side); the
+    per-input results are then unfolded into rows.  The change of the mean
+    from the previous snapshot is a window over that small result table.
+
+    Output: ``as_of, feature, rows, mean, stddev, p10, p50, p90, mean_change``.
+    Percentiles are logged values whose rank is within ``1/accuracy`` of the
+    target rank.
+    """
+    per_input = []
+    for name in inputs:
+        value = F.col(name).cast("double")
+        per_input.append(
+            F.struct(
+                F.lit(name).alias("feature"),
+                F.count(value).alias("rows"),
+                F.avg(value).alias("mean"),
+                F.stddev_pop(value).alias("stddev"),
+                F.percentile_approx(value, list(levels), accuracy).alias("q"),
+            ).alias(name)
+        )
+    wide = snapshots.groupBy("as_of").agg(*per_input)
+    long = wide.select("as_of", F.explode(F.array(*[F.col(n) for n in inputs])).alias("s"))
+    names = [f"p{round(level * 100):02d}" for level in levels]
+    previous = Window.partitionBy("feature").orderBy("as_of")
+    return long.select(
+        "as_of",
+        F.col("s.feature").alias("feature"),
+        F.col("s.rows").cast("bigint").alias("rows"),
+        F.col("s.mean").alias("mean"),
+        F.col("s.stddev").alias("stddev"),
+        *[F.col("s.q")[i].alias(n) for i, n in enumerate(names)],
+    ).withColumn("mean_change", F.col("mean") - F.lag("mean").over(previous))

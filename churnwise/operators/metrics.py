@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.config import CLASS_NAMES, DEFAULT_THRESHOLD, F1_EPSILON, TUNED_THRESHOLD
+from churnwise.operators.single import with_single_row
 
 # Buckets of the probability range [0, 1] used to split running sums.
 SCORE_BUCKETS = 4096
@@ -36,7 +37,7 @@ def score_counts(scored: DataFrame, label: str = "label", p: str = "p", groups:
     )
 
 
-def _bucket(p: Column, buckets: int) -> Column:
+def probability_bucket(p: Column, buckets: int) -> Column:
     """Monotone bucket of a probability; values outside [0, 1] go to the end buckets."""
     raw = F.floor(p * F.lit(float(buckets)))
     return (
@@ -54,7 +55,7 @@ def with_counts_below(counts: DataFrame, groups: tuple = (), buckets: int = SCOR
     partitioned by group and bucket finishes the sum.
     """
     g = list(groups)
-    bucketed = counts.withColumn("_b", _bucket(F.col("p"), buckets))
+    bucketed = counts.withColumn("_b", probability_bucket(F.col("p"), buckets))
     totals = bucketed.groupBy(*g, "_b").agg(F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"))
     before = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -115,7 +116,7 @@ def approx_roc_auc_table(
     """
     g = list(groups)
     hist = (
-        scored.groupBy(*g, _bucket(F.col(p), bins).alias("_bin"))
+        scored.groupBy(*g, probability_bucket(F.col(p), bins).alias("_bin"))
         .agg(
             F.count(F.when(F.col(label) == 1, True)).alias("pos"),
             F.count(F.when(F.col(label) == 0, True)).alias("neg"),
@@ -135,7 +136,7 @@ def precision_recall_curve(scored: DataFrame, label: str = "label", p: str = "p"
     g = list(groups)
     below = with_counts_below(score_counts(scored, label, p, groups), groups)
     totals = below.groupBy(*g).agg(F.sum("pos").alias("_P"), F.sum(F.col("pos") + F.col("neg")).alias("_T"))
-    joined = below.join(F.broadcast(totals), g, "inner") if g else below.crossJoin(F.broadcast(totals))
+    joined = below.join(F.broadcast(totals), g, "inner") if g else with_single_row(below, totals)
     tp = (F.col("_P") - F.col("pos_below")).cast("double")
     predicted = (F.col("_T") - F.col("pos_below") - F.col("neg_below")).cast("double")
     return joined.select(

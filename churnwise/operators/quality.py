@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from churnwise.config import LOOKBACK_DAYS
 from churnwise.functions.dates import day_literal, lower_bound, upper_bound
 from churnwise.functions.numeric import round_half_up
+from churnwise.operators.single import with_single_row
 
 STANDARD_PLANS = ("free", "pro", "enterprise")
 MINUTES_PER_DAY = 1440.0
@@ -57,7 +58,7 @@ def customers_quality_report(customers: DataFrame) -> DataFrame:
         F.count(F.when(churned.isNotNull() & ~churned.isin(0, 1), True)).alias("invalid_churned"),
         F.count(F.when(F.col("contract_end_date") < F.col("signup_date"), True)).alias("contract_before_signup"),
     )
-    both = cells.crossJoin(repeats).withColumn(
+    both = with_single_row(cells, repeats).withColumn(
         "repeated_rows", F.col("rows") - F.coalesce(F.col("distinct_rows"), F.lit(0))
     )
     names = [
@@ -130,7 +131,7 @@ def usage_events_quality_report(events: DataFrame, customers: DataFrame, as_of:
         F.count(F.when(F.col("ingested_at") < F.col("event_date"), True)).alias("arrived_before_event"),
     )
     del event_seconds, ingest_seconds
-    both = cells.crossJoin(repeats).crossJoin(orphans).withColumn(
+    both = with_single_row(cells, repeats, orphans).withColumn(
         "repeated_rows", F.col("rows") - F.coalesce(F.col("distinct_rows"), F.lit(0))
     )
     names = [
@@ -156,7 +157,7 @@ def feature_usage_shares(events: DataFrame) -> DataFrame:
     named = events.where(F.col("feature_used").isNotNull())
     counts = named.groupBy(F.col("feature_used").alias("feature")).agg(F.count(F.lit(1)).alias("rows"))
     total = named.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.crossJoin(total).select(
+    return with_single_row(counts, total).select(
         "feature", "rows", (F.col("rows").cast("double") / F.col("_total").cast("double")).alias("share")
     )
 

@@ -9,11 +9,12 @@ third of all rows never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.config import RISK_TIERS, TUNED_THRESHOLD
 from churnwise.functions.tiers import churn_flag, risk_tier
+from churnwise.operators import metrics as M
 
 
 def usable_scores(scores: DataFrame) -> DataFrame:
@@ -91,8 +92,9 @@ def risk_tier_counts(scores: DataFrame, threshold: float = TUNED_THRESHOLD) -> D
     )
 
 
-def _tier_table(spark_df: DataFrame) -> DataFrame:
-    return spark_df.sparkSession.createDataFrame([(t,) for t in RISK_TIERS], "risk_tier string")
+def _all_tiers() -> Column:
+    """The risk tiers, lowest first, as a literal array (exploded to fill grids)."""
+    return F.array(*[F.lit(t) for t in RISK_TIERS])
 
 
 def tier_churn_rates(labelled: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def tier_churn_rates(labelled: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"), F.count(F.when(F.col("label") == 1, True)).alias("churners")
     )
     versions = counts.select("model_version").distinct()
-    grid = versions.crossJoin(F.broadcast(_tier_table(labelled)))
+    grid = versions.select("model_version", F.explode(_all_tiers()).alias("risk_tier"))
     full = grid.join(counts, ["model_version", "risk_tier"], "left")
     customers = F.coalesce(F.col("customers"), F.lit(0)).cast("bigint")
     churners = F.coalesce(F.col("churners"), F.lit(0)).cast("bigint")
@@ -138,8 +140,11 @@ def tier_changes_between_runs(scores: DataFrame) -> DataFrame:
         .groupBy("from_tier", "to_tier")
         .agg(F.count(F.lit(1)).alias("customers"))
     )
-    tiers = _tier_table(scores)
-    grid = tiers.select(F.col("risk_tier").alias("from_tier")).crossJoin(tiers.select(F.col("risk_tier").alias("to_tier")))
+    grid = (
+        scores.sparkSession.range(1)
+        .select(F.explode(_all_tiers()).alias("from_tier"))
+        .select("from_tier", F.explode(_all_tiers()).alias("to_tier"))
+    )
     return grid.join(moves, ["from_tier", "to_tier"], "left").select(
         "from_tier", "to_tier", F.coalesce(F.col("customers"), F.lit(0)).cast("bigint").alias("customers")
     )
@@ -195,3 +200,105 @@ def score_quantiles(scores: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
     names = ["p01", "p05", "p25", "p50", "p75", "p95", "p99"]
     return agg.select("model_version", "run_date", "scores", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
+
+
+# Probabilities are summed as decimals (exact to 1e-10 per score), so a bin's
+# mean does not depend on the order in which partitions are added up.
+_EXACT_SUM_TYPE = "decimal(38,10)"
+
+
+def calibration_by_bin(labelled: DataFrame, bins: int = 10) -> DataFrame:
+    """Observed churn rate against mean probability per model version and probability bin.
+
+    Bins are equal-width slices of [0, 1] (``bins=10`` gives deciles of the
+    probability scale, [0, 0.1), ..., [0.9, 1]), so each row's bin is a
+    function of its own score and the whole job is one aggregation with
+    map-side partial sums.  Rank-based deciles would instead need one sort of
+    every version's scores.  Empty bins get no row.
+
+    Output: ``model_version, decile, p_low, p_high, customers, churners,
+    mean_prob, observed_rate, calibration_gap`` (observed minus mean).
+    """
+    binned = labelled.select("model_version", "p", "label", M.probability_bucket(F.col("p"), bins).alias("decile"))
+    agg = binned.groupBy("model_version", "decile").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(F.col("label") == 1, True)).alias("churners"),
+        F.sum(F.col("p").cast(_EXACT_SUM_TYPE)).alias("_p_sum"),
+    )
+    mean_prob = F.col("_p_sum").cast("double") / F.col("customers").cast("double")
+    observed = F.col("churners").cast("double") / F.col("customers").cast("double")
+    return agg.select(
+        "model_version",
+        "decile",
+        (F.col("decile") / F.lit(float(bins))).alias("p_low"),
+        ((F.col("decile") + 1) / F.lit(float(bins))).alias("p_high"),
+        F.col("customers").cast("bigint").alias("customers"),
+        F.col("churners").cast("bigint").alias("churners"),
+        mean_prob.alias("mean_prob"),
+        observed.alias("observed_rate"),
+        (observed - mean_prob).alias("calibration_gap"),
+    )
+
+
+def _tier_rank(tier: Column) -> Column:
+    return F.when(tier == "low", 0).when(tier == "medium", 1).when(tier == "high", 2)
+
+
+def release_order(scores: DataFrame) -> DataFrame:
+    """``model_version, release``: versions numbered 1, 2, ... by their first usable score.
+
+    One row per model version; the numbering window runs over that small table only.
+    """
+    first = usable_scores(scores).groupBy("model_version").agg(F.min("scored_at").alias("first_scored"))
+    order = Window.orderBy("first_scored", "model_version")
+    return first.select("model_version", F.row_number().over(order).alias("release"))
+
+
+def version_score_agreement(scores: DataFrame, threshold: float = TUNED_THRESHOLD) -> DataFrame:
+    """How each model version's scores agree with the previous release's, customer by customer.
+
+    Per version, each customer's latest usable score is compared with that
+    customer's latest usable score from the release just before it (versions
+    ordered by their first usable score).  Only consecutive releases are
+    paired: an equi-join on ``(customer_id, release)`` matches each score with
+    at most one other, so no customer's rows are paired all against all.
+
+    Output per ``model_version, previous_version``: ``customers`` scored by
+    both, ``same_tier``, ``tier_agreement`` (share), ``moved_up`` and
+    ``moved_down`` (tier rose or fell in the newer version), ``flag_agreement``
+    (share with the same flag at ``threshold``), ``mean_abs_diff`` of the
+    probabilities and their Pearson ``correlation``.
+    """
+    latest = latest_scores(scores, ("model_version", "customer_id")).select("model_version", "customer_id", "churn_prob")
+    ranked = latest.join(release_order(scores), "model_version", "inner")
+    previous = ranked.select(
+        "customer_id",
+        (F.col("release") + 1).alias("release"),
+        F.col("model_version").alias("previous_version"),
+        F.col("churn_prob").alias("previous_prob"),
+    )
+    paired = ranked.join(previous, ["customer_id", "release"], "inner")
+    new_rank, old_rank = _tier_rank(risk_tier("churn_prob")), _tier_rank(risk_tier("previous_prob"))
+    same_flag = churn_flag("churn_prob", threshold) == churn_flag("previous_prob", threshold)
+    agg = paired.groupBy("model_version", "previous_version").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(new_rank == old_rank, True)).alias("same_tier"),
+        F.count(F.when(new_rank > old_rank, True)).alias("moved_up"),
+        F.count(F.when(new_rank < old_rank, True)).alias("moved_down"),
+        F.count(F.when(same_flag, True)).alias("same_flag"),
+        F.avg(F.abs(F.col("churn_prob") - F.col("previous_prob"))).alias("mean_abs_diff"),
+        F.corr("churn_prob", "previous_prob").alias("correlation"),
+    )
+    n = F.col("customers").cast("double")
+    return agg.select(
+        "model_version",
+        "previous_version",
+        F.col("customers").cast("bigint").alias("customers"),
+        F.col("same_tier").cast("bigint").alias("same_tier"),
+        (F.col("same_tier") / n).alias("tier_agreement"),
+        F.col("moved_up").cast("bigint").alias("moved_up"),
+        F.col("moved_down").cast("bigint").alias("moved_down"),
+        (F.col("same_flag") / n).alias("flag_agreement"),
+        "mean_abs_diff",
+        "correlation",
+    )

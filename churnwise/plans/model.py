@@ -35,6 +35,7 @@ from churnwise.operators import model as ML
 from churnwise.operators import prepare as P
 from churnwise.operators import requests as R
 from churnwise.operators.quality import importance_ranking
+from churnwise.operators.single import with_single_row
 from churnwise.plans.features import MODEL_INPUT_ROWS_SQL, build_customer_features, model_input_rows
 from churnwise.session import new_work_dir
 from churnwise.sources.files import write_json_records, write_table
@@ -259,7 +260,7 @@ def evaluate_model(spark: SparkSession, run: TrainingRun, threshold: float = TUN
     counts = scored.agg(
         F.count(F.lit(1)).alias("test_rows"), F.count(F.when(F.col("label") == 1, True)).alias("test_churned")
     )
-    summary = auc.crossJoin(counts).select(
+    summary = with_single_row(auc, counts).select(
         round_half_up("roc_auc", 4).alias("roc_auc"),
         F.lit(DEFAULT_THRESHOLD).alias("default_threshold"),
         F.lit(float(threshold)).alias("tuned_threshold"),

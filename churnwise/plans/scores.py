@@ -354,3 +354,54 @@ def top_risk_customers(spark: SparkSession, tables_dir: str, k: int = 100) -> Da
 def score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate probability percentiles per model version and run day."""
     return S.score_quantiles(load_churn_scores(spark, table_path(tables_dir, "churn_scores")))
+
+
+# Reference SQL: calibration of each version's latest labelled scores per probability decile.
+SCORE_CALIBRATION_BY_DECILE_SQL = f"""
+WITH ls AS ({LABELLED_SCORES_SQL}),
+b AS (SELECT model_version, p, label,
+             CAST(CASE WHEN isnan(p) THEN 9 ELSE least(greatest(floor(p * 10.0), 0), 9) END AS INTEGER) AS decile
+      FROM ls),
+a AS (SELECT model_version, decile, count(*) AS customers, count(*) FILTER (WHERE label = 1) AS churners,
+             sum(p::DECIMAL(38, 10))::DOUBLE / count(*) AS mean_prob FROM b GROUP BY ALL)
+SELECT model_version, decile, decile / 10.0 AS p_low, (decile + 1) / 10.0 AS p_high,
+       customers::BIGINT AS customers, churners::BIGINT AS churners, mean_prob,
+       churners::DOUBLE / customers AS observed_rate, churners::DOUBLE / customers - mean_prob AS calibration_gap
+FROM a
+"""
+
+# Reference SQL: agreement of each version's latest scores with the previous release's.
+MODEL_VERSION_SCORE_AGREEMENT_SQL = f"""
+WITH u AS (SELECT * FROM churn_scores WHERE churn_prob IS NOT NULL),
+r AS (SELECT model_version, row_number() OVER (ORDER BY min(scored_at), model_version) AS release
+      FROM u GROUP BY model_version),
+l AS (SELECT model_version, customer_id, churn_prob FROM (
+        SELECT *, row_number() OVER (PARTITION BY model_version, customer_id
+                                     ORDER BY scored_at DESC, score_id DESC) AS rn FROM u) WHERE rn = 1),
+lr AS (SELECT l.*, r.release FROM l JOIN r USING (model_version)),
+p AS (SELECT n.model_version, o.model_version AS previous_version, n.churn_prob AS p1, o.churn_prob AS p0,
+             {_TIER_SQL.format(p='n.churn_prob')} AS t1, {_TIER_SQL.format(p='o.churn_prob')} AS t0
+      FROM lr n JOIN lr o ON n.customer_id = o.customer_id AND n.release = o.release + 1),
+k AS (SELECT *, CASE t1 WHEN 'low' THEN 0 WHEN 'medium' THEN 1 ELSE 2 END AS k1,
+                CASE t0 WHEN 'low' THEN 0 WHEN 'medium' THEN 1 ELSE 2 END AS k0 FROM p)
+SELECT model_version, previous_version, count(*)::BIGINT AS customers,
+       count(*) FILTER (WHERE k1 = k0)::BIGINT AS same_tier,
+       count(*) FILTER (WHERE k1 = k0)::DOUBLE / count(*) AS tier_agreement,
+       count(*) FILTER (WHERE k1 > k0)::BIGINT AS moved_up,
+       count(*) FILTER (WHERE k1 < k0)::BIGINT AS moved_down,
+       count(*) FILTER (WHERE (p1 >= 0.35) = (p0 >= 0.35))::DOUBLE / count(*) AS flag_agreement,
+       avg(abs(p1 - p0)) AS mean_abs_diff, corr(p1, p0) AS correlation
+FROM k GROUP BY model_version, previous_version
+"""
+
+
+def score_calibration_by_decile(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """Observed churn rate against mean logged probability per model version and decile of
+    the probability scale: well-ranked scores can still be too high or too low."""
+    return S.calibration_by_bin(labelled_scores(spark, tables_dir, None), bins)
+
+
+def model_version_score_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tier, flag and probability agreement of each version with the previous release,
+    over the customers both scored, to check a new version before switching to it."""
+    return S.version_score_agreement(load_churn_scores(spark, table_path(tables_dir, "churn_scores")))

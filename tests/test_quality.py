@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import quality as Q
 from churnwise.operators import scores as S
+from churnwise.operators.features import DRIFT_INPUTS
+from churnwise.plans import features as jobs
 from churnwise.sources.tables import load_churn_scores, load_customers, load_usage_events, table_path
 
+from helpers import parquet_views
+
 
 def _rank_ok(values, got, q, tol=0.01):
     """``got`` is a value of ``values`` whose tied run of ranks comes within tol * n of q * n."""
@@ -93,3 +97,28 @@ def test_importance_ranking_rounds_before_ranking(spark):
     df = spark.createDataFrame([("b", 0.30004), ("a", 0.29996), ("c", 0.4)], "feature string, importance double")
     out = [(r["rank"], r["feature"], r["importance"], r["bar_length"]) for r in Q.importance_ranking(df).orderBy("rank").collect()]
     assert out == [(1, "c", 0.4, 20), (2, "a", 0.3, 15), (3, "b", 0.3, 15)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_feature_drift_against_snapshot_sql(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    out = {(r["as_of"], r["feature"]): r for r in jobs.feature_drift_monthly(spark, tables).collect()}
+    snapshots = parquet_views(tables).execute(jobs.FEATURE_SNAPSHOTS_MONTHLY_SQL).df()
+    days = sorted(snapshots["as_of"].dt.date.unique())
+    assert len(out) == len(days) * len(DRIFT_INPUTS)
+    previous = {}
+    for day in days:
+        month = snapshots[snapshots["as_of"].dt.date == day]
+        for name in DRIFT_INPUTS:
+            values = month[name].dropna().astype(float).to_numpy()
+            r = out[(day, name)]
+            assert r["rows"] == len(values)
+            assert r["mean"] == pytest.approx(values.mean(), rel=1e-9, abs=1e-9)
+            assert r["stddev"] == pytest.approx(values.std(), rel=1e-9, abs=1e-9)
+            for q, col in ((0.1, "p10"), (0.5, "p50"), (0.9, "p90")):
+                assert _rank_ok(values, r[col], q), (day, name, col)
+            if name in previous:
+                assert r["mean_change"] == pytest.approx(values.mean() - previous[name], rel=1e-9, abs=1e-9)
+            else:
+                assert r["mean_change"] is None
+            previous[name] = values.mean()

@@ -1,6 +1,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from churnwise.operators import metrics as M
 from churnwise.operators import scores as S
 from churnwise.sources.tables import CHURN_SCORES_SCHEMA, CUSTOMERS_SCHEMA, load_churn_scores, load_customers, table_path
@@ -75,3 +77,50 @@ def test_approx_auc_close_to_exact_on_logged_scores(spark, data_root):
     assert exact.keys() == approx.keys()
     for version, value in exact.items():
         assert abs(value - approx[version]) <= 0.002
+
+
+def test_calibration_bins_by_hand(spark):
+    rows = [
+        ("v1", 1, 0.05, 0),
+        ("v1", 2, 0.15, 0),
+        ("v1", 3, 0.12, 1),
+        ("v1", 4, 0.95, 1),
+        ("v1", 5, 1.0, 1),  # top edge belongs to the last bin
+        ("v2", 1, 0.0, 0),
+    ]
+    labelled = spark.createDataFrame(rows, "model_version string, customer_id long, p double, label int")
+    got = {(r["model_version"], r["decile"]): r for r in S.calibration_by_bin(labelled).collect()}
+    assert sorted(got) == [("v1", 0), ("v1", 1), ("v1", 9), ("v2", 0)]
+    low = got[("v1", 1)]
+    assert (low["customers"], low["churners"]) == (2, 1)
+    assert low["mean_prob"] == pytest.approx(0.135) and low["observed_rate"] == 0.5
+    assert low["calibration_gap"] == pytest.approx(0.365)
+    assert (low["p_low"], low["p_high"]) == (0.1, 0.2)
+    top = got[("v1", 9)]
+    assert top["customers"] == 2 and top["observed_rate"] == 1.0 and top["mean_prob"] == pytest.approx(0.975)
+
+
+def test_version_agreement_pairs_consecutive_releases_only(spark):
+    rows = [
+        (1, 1, "a", T(2025, 1, 5), 0.10),
+        (2, 2, "a", T(2025, 1, 5), 0.70),
+        (3, 3, "a", T(2025, 1, 5), 0.50),
+        (4, 1, "b", T(2025, 2, 5), 0.40),  # low -> medium
+        (5, 2, "b", T(2025, 2, 5), 0.80),  # high -> high
+        (6, 4, "b", T(2025, 2, 5), 0.20),  # not scored by a
+        (7, 1, "c", T(2025, 3, 5), 0.45),
+        (8, 3, "c", T(2025, 3, 5), 0.90),  # scored by a but not by b: no pair
+        (9, 1, "b", T(2025, 2, 6), None),  # unusable, ignored
+    ]
+    scores = spark.createDataFrame(rows, CHURN_SCORES_SCHEMA)
+    order = {r["model_version"]: r["release"] for r in S.release_order(scores).collect()}
+    assert order == {"a": 1, "b": 2, "c": 3}
+    got = {(r["model_version"], r["previous_version"]): r for r in S.version_score_agreement(scores).collect()}
+    assert sorted(got) == [("b", "a"), ("c", "b")]
+    ba = got[("b", "a")]
+    assert (ba["customers"], ba["same_tier"], ba["moved_up"], ba["moved_down"]) == (2, 1, 1, 0)
+    assert ba["tier_agreement"] == 0.5 and ba["flag_agreement"] == 0.5
+    assert ba["mean_abs_diff"] == pytest.approx(0.2)
+    assert ba["correlation"] == pytest.approx(1.0)
+    cb = got[("c", "b")]
+    assert (cb["customers"], cb["same_tier"], cb["flag_agreement"]) == (1, 1, 1.0)
