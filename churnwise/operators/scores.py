@@ -2,13 +2,17 @@
 
 The log can hold several scores per customer (runs, models, retries), and a
 customer can appear in several customers rows.  Per-customer choices ("the
-latest usable score", "the label all rows agree on") are aggregates of a
-struct, which Spark computes partially on the map side, so a customer with a
-third of all rows never lands whole in one task.
+latest usable score", "the label all rows agree on") are aggregates, which
+Spark computes partially on the map side, so a customer with a third of all
+rows never lands whole in one task.  Where the chosen values are fixed-width
+the latest score is a ``max_by`` over one decimal recency key, which runs as
+a hash aggregate rather than a sort of every row.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,13 +26,42 @@ def usable_scores(scores: DataFrame) -> DataFrame:
     return scores.where(F.col("churn_prob").isNotNull())
 
 
+# Score ids shifted by 2**63 lie in [0, 10**20), so they fit below the microsecond part.
+_ID_SHIFT = Decimal(2**63)
+_ID_SPAN = Decimal(10**20)
+
+
+def recency_key() -> Column:
+    """One decimal(38, 0) that orders scores as ``(scored_at, score_id)`` does.
+
+    ``max_by`` over this fixed-width key with fixed-width values runs as a hash
+    aggregate with map-side partial results; ``max`` of a struct, or any string
+    value, would need a sort of every row instead.  ``scored_at`` is a
+    timestamp without time zone; its microseconds are counted from the same
+    kind of epoch, so no time-zone shift can reorder scores.
+    """
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("scored_at")).cast("decimal(38,0)")
+    shifted_id = F.col("score_id").cast("decimal(38,0)") + F.lit(_ID_SHIFT)
+    return micros * F.lit(_ID_SPAN) + shifted_id
+
+
 def latest_scores(scores: DataFrame, keys: tuple = ("customer_id",)) -> DataFrame:
-    """Per key: the usable score with the latest ``scored_at``, ties to the larger ``score_id``."""
-    latest = F.max(
-        F.struct("scored_at", "score_id", "model_version", "churn_prob")
-    ).alias("s")
+    """Per key: the usable score with the latest ``scored_at``, ties to the larger ``score_id``.
+
+    Output: the keys, then ``score_id, model_version, scored_at, churn_prob``
+    less any that are keys.
+    """
+    usable = usable_scores(scores)
+    if "model_version" in keys:
+        key = recency_key()
+        values = [F.max_by(c, key).alias(c) for c in ("score_id", "scored_at", "churn_prob") if c not in keys]
+        return usable.groupBy(*keys).agg(*values).select(
+            *keys, *[c for c in ("score_id", "scored_at", "churn_prob") if c not in keys]
+        )
+    latest = F.max(F.struct("scored_at", "score_id", "model_version", "churn_prob")).alias("s")
     fields = [f"s.{c}" for c in ("score_id", "model_version", "scored_at", "churn_prob") if c not in keys]
-    return usable_scores(scores).groupBy(*keys).agg(latest).select(*keys, *fields)
+    return usable.groupBy(*keys).agg(latest).select(*keys, *fields)
 
 
 def latest_score_per_customer(scores: DataFrame) -> DataFrame:
@@ -97,6 +130,22 @@ def _all_tiers() -> Column:
     return F.array(*[F.lit(t) for t in RISK_TIERS])
 
 
+def _tier_rank(tier: Column) -> Column:
+    """Position of a tier in :data:`RISK_TIERS` (0 = low); NULL stays NULL."""
+    rank = F.when(F.lit(False), F.lit(None).cast("int"))
+    for i, name in enumerate(RISK_TIERS):
+        rank = rank.when(tier == F.lit(name), F.lit(i))
+    return rank
+
+
+def _tier_name(rank: str) -> Column:
+    """The tier at position ``rank`` of :data:`RISK_TIERS`."""
+    name = F.when(F.lit(False), F.lit(None).cast("string"))
+    for i, tier in enumerate(RISK_TIERS):
+        name = name.when(F.col(rank) == F.lit(i), F.lit(tier))
+    return name
+
+
 def tier_churn_rates(labelled: DataFrame) -> DataFrame:
     """Customers, churners and churn rate per model version and tier; all tiers present."""
     tiered = labelled.select("model_version", risk_tier("p").alias("risk_tier"), "label")
@@ -127,18 +176,19 @@ def tier_changes_between_runs(scores: DataFrame) -> DataFrame:
     days = usable.select("run_date").distinct()
     ranked = days.select("run_date", F.row_number().over(Window.orderBy(F.col("run_date").desc())).alias("run_rank"))
     last_two = usable.join(F.broadcast(ranked.where(F.col("run_rank") <= 2)), "run_date", "inner")
-    per_run = last_two.groupBy("customer_id", "run_rank").agg(
-        F.max(F.struct("scored_at", "score_id", "churn_prob")).alias("s")
-    )
-    tiered = per_run.select("customer_id", "run_rank", risk_tier("s.churn_prob").alias("tier"))
-    pivot = tiered.groupBy("customer_id").agg(
-        F.max(F.when(F.col("run_rank") == 2, F.col("tier"))).alias("from_tier"),
-        F.max(F.when(F.col("run_rank") == 1, F.col("tier"))).alias("to_tier"),
+    per_run = last_two.groupBy("customer_id", "run_rank").agg(F.max_by("churn_prob", recency_key()).alias("churn_prob"))
+    # Tiers travel as their integer rank, so the pivot per customer is a hash aggregate.
+    tiered = per_run.select("customer_id", "run_rank", _tier_rank(risk_tier("churn_prob")).alias("tier"))
+    ranks = tiered.groupBy("customer_id").agg(
+        F.max(F.when(F.col("run_rank") == 2, F.col("tier"))).alias("_from"),
+        F.max(F.when(F.col("run_rank") == 1, F.col("tier"))).alias("_to"),
     )
+    # Customers missing from either run drop out before ranks turn back into names.
     moves = (
-        pivot.where(F.col("from_tier").isNotNull() & F.col("to_tier").isNotNull())
-        .groupBy("from_tier", "to_tier")
+        ranks.where(F.col("_from").isNotNull() & F.col("_to").isNotNull())
+        .groupBy("_from", "_to")
         .agg(F.count(F.lit(1)).alias("customers"))
+        .select(_tier_name("_from").alias("from_tier"), _tier_name("_to").alias("to_tier"), "customers")
     )
     grid = (
         scores.sparkSession.range(1)
@@ -240,10 +290,6 @@ def calibration_by_bin(labelled: DataFrame, bins: int = 10) -> DataFrame:
     )
 
 
-def _tier_rank(tier: Column) -> Column:
-    return F.when(tier == "low", 0).when(tier == "medium", 1).when(tier == "high", 2)
-
-
 def release_order(scores: DataFrame) -> DataFrame:
     """``model_version, release``: versions numbered 1, 2, ... by their first usable score.
 
