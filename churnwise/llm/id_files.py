@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm import simple8b
+from churnwise.llm.bpe import byte_symbols
 from churnwise.llm.pieces import PieceCache, cut, laid_out, plain, text_chunks
 
 _SEGMENT = (
@@ -33,17 +34,25 @@ def _piece_cache(tokenizer_json: str) -> PieceCache:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
+        model, symbols = tokenizer.model, dict(enumerate(byte_symbols()))
+        space = symbols[ord(" ")]
 
         def encode(piece: str) -> bytes:
-            # A mark that ends a word is a token of its own; the word is often known without it.
-            if piece[-1:] in (",", ".") and piece[1:-1].isalpha():
-                word, mark = cache.known.get(piece[:-1]), cache.known.get(piece[-1])
-                if word is not None and mark is not None:
-                    return word + mark
+            word, mark = piece, b""
+            if piece[-1:] in (",", ".") and piece[:1] == " " and piece[1:-1].isalpha():
+                # A mark that ends a word is a token of its own.
+                word, mark = piece[:-1], marks[piece[-1]]
+                known = cache.known.get(word)
+                if known is not None:
+                    return known + mark
+            if word[:1] == " " and word[1:].isalpha():
+                # One word with its space is what the vocabulary's merges work on, as they are.
+                plain = word[1:] if word.isascii() else word[1:].encode().decode("latin-1").translate(symbols)
+                return np.array([token.id for token in model.tokenize(space + plain)], "<u4").tobytes() + mark
             return np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
 
+        marks = {m: np.array(tokenizer.encode(m, add_special_tokens=False).ids, "<u4").tobytes() for m in ",."}
         cache = _caches[tokenizer_json] = PieceCache(encode)
-        cache.all([",", "."])
     return _caches[tokenizer_json]
 
 

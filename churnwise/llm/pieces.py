@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 # Stands for a line break while a text is cut at spaces.
 _BREAK = "\x01"
-_TEXT_BYTES_AT_ONCE = 8_000_000
+_TEXT_BYTES_AT_ONCE = 6_000_000
 
 
 def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
@@ -34,7 +34,7 @@ def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
 class PieceCache:
     """Encoded pieces by their text; emptied when it holds ``most`` of them."""
 
-    def __init__(self, encode: Callable[[str], object], most: int = 400_000):
+    def __init__(self, encode: Callable[[str], object], most: int = 800_000):
         self.encode, self.most, self.known = encode, most, {}
 
     def all(self, pieces: list[str]) -> list:
