@@ -93,16 +93,19 @@ def token_id_files(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of each document and of an edited copy, and how alike they and the next document are."""
     docs = _table(spark, tables_dir, "documents").withColumn("row", F.monotonically_increasing_id())
-    texts = weighted_sets.edited_texts(docs)
+    order, _ = store(weighted_sets.neighbours(docs), "neighbours")
+    texts = weighted_sets.edited_texts(docs, order)
     # Partitioned by row already: both versions are counted and sampled without another shuffle.
-    versions = texts.select("row", F.posexplode(F.array("text", "edited")).alias("version", "text"))
-    sampled = weighted_sets.fingerprints(versions, ["row", "version"])
+    own = F.struct("text", F.lit(None).cast("string").alias("sha256"))
+    edited = F.struct(F.col("edited").alias("text"), F.sha2("edited", 256).alias("sha256"))
+    versions = texts.select("row", F.explode(F.array(own, edited)).alias("version")).select("row", "version.*")
+    sampled = weighted_sets.fingerprints(versions, ["row", "sha256"])
     both = sampled.groupBy("row").agg(
-        F.max(F.when(F.col("version") == 0, F.col("samples"))).alias("own"),
-        F.max(F.when(F.col("version") == 1, F.col("samples"))).alias("edited"),
+        F.max("sha256").alias("edited_sha256"),
+        F.max(F.when(F.col("sha256").isNull(), F.col("samples"))).alias("own"),
+        F.max(F.when(F.col("sha256").isNotNull(), F.col("samples"))).alias("edited"),
     )
-    about = texts.select("row", "doc_id", "n_chars", "next_row", F.sha2("edited", 256).alias("edited_sha256"))
-    prints, _ = store(about.join(both, "row"), "fingerprints")
+    prints, _ = store(order.join(both, "row"), "fingerprints")
     following = prints.select(F.col("row").alias("next_row"), F.col("own").alias("next"))
     return prints.join(following, "next_row").select(
         "doc_id",

@@ -67,32 +67,40 @@ def as_text(samples: Column | str) -> Column:
     return F.array_join(F.transform(samples, lambda s: F.lpad(F.lower(F.hex(s)), _NAME_BITS // 4, "0")), "")
 
 
-def edited_texts(docs: DataFrame, row: str = "row") -> DataFrame:
-    """Every document with its neighbour in descending ``doc_id`` and a text spliced from both.
+def neighbours(docs: DataFrame, row: str = "row") -> DataFrame:
+    """``row``, ``doc_id``, ``n_chars`` (code points) and ``next_row``: the next document in descending ``doc_id``.
 
-    ``edited`` is the text with its last half (rounded down, in code points) replaced by as many
-    leading code points of the next document, or by all of it if that is shorter; the last document
-    is followed by the first.  Needs a unique ``row``; equal ids follow each other by ``row``, null
-    ids come last.  Returns ``row``, ``doc_id``, ``text``, ``n_chars``, ``edited`` and ``next_row``.
+    The last document is followed by the first.  Needs a unique ``row``; equal ids follow each other
+    by ``row``, null ids come last.  Only ids and lengths are sorted.
     """
-    texts = docs.select(row, "doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("n_chars", F.length("text"))
     order = [F.desc_nulls_last("doc_id"), F.asc(row)]
-    # Ranges in order, with places that rise within a range: only ids and lengths are sorted.
-    placed = texts.select(row, "doc_id", "n_chars").repartitionByRange(*order).sortWithinPartitions(*order)
-    placed, _ = store(placed.select(row, "n_chars", F.monotonically_increasing_id().alias("at")), "order")
+    sized = docs.select(row, "doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"))
+    # Ranges in order, with places that rise within a range.
+    placed = sized.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id())
+    placed, _ = store(placed, "order")
     placed = placed.withColumn("range", F.shiftright("at", 33))
-    ranges = placed.groupBy("range").agg(F.min_by(row, "at").alias("first"))
     around = Window.orderBy("range")  # one row per range
-    after = F.coalesce(F.lead("first").over(around), F.first("first").over(around))
-    follows = F.lead(row).over(Window.partitionBy("range").orderBy("at"))
-    pairs = (
-        placed.withColumn("follower", follows)
-        .join(ranges.select("range", after.alias("wrapped")), "range")
-        .select(F.coalesce("follower", "wrapped").alias(row), F.col(row).alias("to"), F.floor(F.col("n_chars") / 2).cast("int").alias("half"))
-    )
-    # The follower's text stays where it is; only the part that is needed travels.
-    tails = texts.join(pairs, row).select(F.col(row).alias("next_row"), "to", F.substring("text", F.lit(1), F.col("half")).alias("tail"))
-    head = F.substring("text", F.lit(1), (F.col("n_chars") - F.floor(F.col("n_chars") / 2)).cast("int"))
-    return texts.join(tails, texts[row] == tails["to"]).select(
-        row, "doc_id", "text", "n_chars", F.concat(head, "tail").alias("edited"), "next_row"
+    after = F.coalesce(F.lead("first").over(around), F.first("first").over(Window.orderBy("range")))
+    ranges = placed.groupBy("range").agg(F.min_by(row, "at").alias("first")).select("range", after.alias("wrapped"))
+    follower = F.lead(row).over(Window.partitionBy("range").orderBy("at"))
+    return (
+        placed.withColumn("follower", follower)
+        .join(ranges, "range")
+        .select(row, "doc_id", "n_chars", F.coalesce("follower", "wrapped").alias("next_row"))
     )
+
+
+def edited_texts(docs: DataFrame, following: DataFrame, row: str = "row") -> DataFrame:
+    """``row``, ``text`` and ``edited``: each text with its last half taken from the next document.
+
+    The last half (rounded down, in code points) is replaced by as many leading code points of the
+    next document, or by all of it if that is shorter.  ``following`` comes from ``neighbours``.  A text
+    travels once, to its own row; of its copy for the row before it only the needed part does.
+    """
+    texts = docs.select(row, F.coalesce("text", F.lit("")).alias("text"))
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    wanted = following.select(F.col("next_row").alias(row), F.col(row).alias("to"), half.alias("half"))
+    tails = texts.join(wanted, row).select("to", F.substring("text", F.lit(1), F.col("half")).alias("tail"))
+    own_half = F.length("text") - F.floor(F.length("text") / 2)
+    head = F.substring("text", F.lit(1), own_half.cast("int"))
+    return texts.join(tails, texts[row] == tails["to"]).select(row, "text", F.concat(head, "tail").alias("edited"))
