@@ -108,15 +108,15 @@ def _auc_from_counts(below: DataFrame, g: list) -> DataFrame:
 def approx_roc_auc_table(
     scored: DataFrame, label: str = "label", p: str = "p", groups: tuple = (), bins: int = 10000
 ) -> DataFrame:
-    """ROC-AUC per group from a histogram of ``bins`` equal-width probability bins.
+    """ROC-AUC per group from a histogram of probabilities rounded to 1 / ``bins``.
 
     Rows of the same bin count as tied, so the error is at most half the share
-    of pairs that fall into a common bin.  One aggregation to at most ``bins``
-    rows per group, then a running sum over that small table.
+    of pairs that fall into a common bin.  One aggregation to at most
+    ``bins`` + 1 rows per group, then a running sum over that small table.
     """
     g = list(groups)
     hist = (
-        scored.groupBy(*g, probability_bucket(F.col(p), bins).alias("_bin"))
+        scored.groupBy(*g, F.when(F.isnan(p), F.lit(bins)).otherwise(F.floor(F.col(p) * bins + 0.5)).alias("_bin"))
         .agg(
             F.count(F.when(F.col(label) == 1, True)).alias("pos"),
             F.count(F.when(F.col(label) == 0, True)).alias("neg"),

@@ -15,6 +15,7 @@ expressions; no Python runs per row.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -33,7 +34,7 @@ from churnwise.functions.tiers import churn_flag, risk_tier
 MAX_BINS = 128
 # Fixed number of partitions the training rows are arranged into, so the
 # same seed gives the same forest whatever the input partitioning was.
-TRAINING_PARTITIONS = 8
+LEAST_PARTITIONS, ROWS_PER_PARTITION = 8, 20_000
 
 SCALED_PREFIX = "scaled_"
 
@@ -66,7 +67,7 @@ def forest(params: dict | None = None, weight_col: str = "weight") -> RandomFore
 def fit_model(train: DataFrame, stats: list[tuple[str, float, float]], params: dict | None = None) -> PipelineModel:
     """Fit scaler -> assembler -> forest on raw train rows with ``churned`` and ``weight``.
 
-    Rows are hash-partitioned by customer to a fixed count and sorted within
+    Rows are hash-partitioned by customer to a count that follows the rows and sorted within
     partitions, so bootstrap samples, and hence the forest, repeat for the
     same data and seed.
     """
@@ -75,7 +76,7 @@ def fit_model(train: DataFrame, stats: list[tuple[str, float, float]], params: d
     arranged = (
         train.select("customer_id", *[F.col(n).cast("double") for n in MODEL_INPUTS], "weight",
                      F.col("churned").cast("double").alias("label"))
-        .repartition(TRAINING_PARTITIONS, "customer_id")
+        .repartition(max(LEAST_PARTITIONS, math.ceil(train.count() / ROWS_PER_PARTITION)), "customer_id")
         .sortWithinPartitions("customer_id", *MODEL_INPUTS)
     )
     return pipeline.fit(arranged)

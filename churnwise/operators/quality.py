@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from churnwise.config import LOOKBACK_DAYS
 from churnwise.functions.dates import day_literal, lower_bound, upper_bound
 from churnwise.functions.numeric import round_half_up
+from churnwise.functions.text import strip
 from churnwise.operators.single import with_single_row
 
 STANDARD_PLANS = ("free", "pro", "enterprise")
@@ -108,13 +109,11 @@ def usage_events_quality_report(events: DataFrame, customers: DataFrame, as_of:
     orphans = orphan_events(events, customers).agg(F.count(F.lit(1)).alias("orphan_rows"))
     feature = F.col("feature_used")
     minutes = F.col("session_minutes")
-    event_seconds = F.unix_timestamp(F.col("event_date").cast("timestamp"))
-    ingest_seconds = F.unix_timestamp(F.col("ingested_at").cast("timestamp"))
     after_day = day_literal(as_of + _dt.timedelta(days=1))
     cells = events.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(feature.isNull(), True)).alias("null_feature_used"),
-        F.count(F.when(feature.isNotNull() & (feature != F.lower(F.trim(feature))), True)).alias(
+        F.count(F.when(feature.isNotNull() & (feature != F.lower(strip(feature))), True)).alias(
             "nonstandard_feature_used"
         ),
         F.count(F.when(minutes.isNull(), True)).alias("null_session_minutes"),
@@ -130,7 +129,6 @@ def usage_events_quality_report(events: DataFrame, customers: DataFrame, as_of:
         ).alias("arrived_late"),
         F.count(F.when(F.col("ingested_at") < F.col("event_date"), True)).alias("arrived_before_event"),
     )
-    del event_seconds, ingest_seconds
     both = with_single_row(cells, repeats, orphans).withColumn(
         "repeated_rows", F.col("rows") - F.coalesce(F.col("distinct_rows"), F.lit(0))
     )

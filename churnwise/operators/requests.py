@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.config import MODEL_INPUTS
+from churnwise.functions.text import strip
 
 SINGLE_ENDPOINT = "/predict"
 BATCH_ENDPOINT = "/predict/batch"
@@ -31,7 +32,11 @@ UNKNOWN_CUSTOMER = "unknown"
 # Variant type names that are JSON numbers.
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
-_ELEMENTS = T.ArrayType(T.StringType())
+# A body is parsed inside a wrapper: what follows it shows that the body ended where its text does.
+_WRAPPED = T.StructType([T.StructField("items", T.ArrayType(T.StringType())), T.StructField("end", T.IntegerType())])
+_STRICT = {"allowSingleQuotes": "false"}
+# Decimal numbers as text, and the words for what is not finite.
+_DECIMAL_TEXT = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?(?i:nan|inf|infinity))$"
 
 
 def _type_of(v: Column) -> Column:
@@ -40,7 +45,7 @@ def _type_of(v: Column) -> Column:
 
 
 def _is_object_text(text: Column) -> Column:
-    return F.startswith(F.ltrim(text), F.lit("{"))
+    return F.regexp_like(text, F.lit(r"^\s*\{"))
 
 
 def request_items(requests: DataFrame) -> DataFrame:
@@ -64,11 +69,15 @@ def request_items(requests: DataFrame) -> DataFrame:
         "request_id",
         "endpoint",
         F.col("customer_id").alias("query_customer_id"),
-        F.when(single & _is_object_text(body), F.from_json(F.concat(F.lit("["), body, F.lit("]")), _ELEMENTS))
-        .when(batch & F.startswith(F.ltrim(body), F.lit("[")), F.from_json(body, _ELEMENTS))
-        .alias("parsed"),
+        F.from_json(
+            F.when(single & _is_object_text(body), F.concat(F.lit('{"items":['), body, F.lit('],"end":1}'))).when(
+                batch & F.regexp_like(body, F.lit(r"^\s*\[")), F.concat(F.lit('{"items":'), body, F.lit(',"end":1}'))
+            ),
+            _WRAPPED,
+            _STRICT,
+        ).alias("parsed"),
     )
-    elements = F.col("parsed")
+    elements = F.when(F.col("parsed.end") == 1, F.col("parsed.items"))
     shape_ok = (
         elements.isNotNull()
         & F.when(single, F.size(elements) == 1).otherwise(F.lit(True))
@@ -169,7 +178,7 @@ def checked_items(requests: DataFrame) -> DataFrame:
         v, kind = F.col(f"_v_{n}"), F.col(f"_k_{n}")
         values.append(
             F.when(kind.isin(*_NUMBER_TYPES, "DECIMAL"), F.try_variant_get(v, "$", "double"))
-            .when(kind == "STRING", F.trim(F.try_variant_get(v, "$", "string")).try_cast("double"))
+            .when(kind == "STRING", F.regexp_substr(strip(F.try_variant_get(v, "$", "string")), F.lit(_DECIMAL_TEXT)).try_cast("double"))
             .alias(n)
         )
     converted = kinds.select(*base, *[F.col(f"_k_{n}") for n in MODEL_INPUTS], *values)

@@ -173,7 +173,8 @@ def tier_changes_between_runs(scores: DataFrame) -> DataFrame:
     small table and broadcast back, so no window spans the score log.
     """
     usable = usable_scores(scores).withColumn("run_date", F.col("scored_at").cast("date"))
-    days = usable.select("run_date").distinct()
+    # A day whose scores are all unusable is a run as well.
+    days = scores.where("scored_at is not null").select(F.col("scored_at").cast("date").alias("run_date")).distinct()
     ranked = days.select("run_date", F.row_number().over(Window.orderBy(F.col("run_date").desc())).alias("run_rank"))
     last_two = usable.join(F.broadcast(ranked.where(F.col("run_rank") <= 2)), "run_date", "inner")
     per_run = last_two.groupBy("customer_id", "run_rank").agg(F.max_by("churn_prob", recency_key()).alias("churn_prob"))

@@ -103,26 +103,15 @@ class TrainingRun:
     importances: DataFrame
 
 
-_RUNS: dict[tuple, TrainingRun] = {}
-_PREPARATIONS: dict[tuple, Preparation] = {}
-
-
 def _as_of(value) -> _dt.date:
     return to_date_value(value, DEFAULT_AS_OF)
 
 
-def _key(spark: SparkSession, tables_dir: str, as_of: _dt.date) -> tuple:
-    return (spark.sparkContext.applicationId, tables_dir.rstrip("/"), as_of.isoformat())
-
-
 def prepare_training_data(
     spark: SparkSession, tables_dir: str, as_of=None, out_dir: str | None = None, test_size: float = TEST_SIZE
 ) -> Preparation:
     """Export features, quarantine unusable rows, encode the plan, split exactly and fit the scaler."""
     day = _as_of(as_of)
-    key = _key(spark, tables_dir, day)
-    if out_dir is None and key in _PREPARATIONS:
-        return _PREPARATIONS[key]
     out = out_dir or new_work_dir(spark, "churn_model")
     build = build_customer_features(spark, tables_dir, day, out)
     features = build.features
@@ -147,9 +136,7 @@ def prepare_training_data(
     stats = P.collect_scaler(spark.read.parquet(f"{out}/scaler"))
     scaled = P.apply_scaler(prepared, stats).select("customer_id", "split", *MODEL_INPUTS, "churned")
     write_table(scaled, f"{out}/splits", partition_by=["split"])
-    prep = Preparation(out, build.rows, quarantined, prepared, classes, stats)
-    _PREPARATIONS[key] = prep
-    return prep
+    return Preparation(out, build.rows, quarantined, prepared, classes, stats)
 
 
 def training_data_prep(spark: SparkSession, tables_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
@@ -204,9 +191,6 @@ def train_model(
 ) -> TrainingRun:
     """Fit the weighted forest on the train split and store model and importances."""
     day = _as_of(as_of)
-    key = _key(spark, tables_dir, day)
-    if out_dir is None and params is None and key in _RUNS:
-        return _RUNS[key]
     prep = prepare_training_data(spark, tables_dir, day, out_dir)
     train = P.with_class_weight(prep.prepared.where(F.col("split") == "train"))
     model = ML.fit_model(train, prep.stats, params)
@@ -217,10 +201,7 @@ def train_model(
     spark.createDataFrame([(_importances_json(ranked),)], "value string").coalesce(1).write.mode("overwrite").text(
         f"{prep.out_dir}/importances"
     )
-    run = TrainingRun(prep, model, model_path, ranked)
-    if params is None:
-        _RUNS[key] = run  # later scoring in this session uses the latest chain for this as_of
-    return run
+    return TrainingRun(prep, model, model_path, ranked)
 
 
 def churn_model_train(spark: SparkSession, tables_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
@@ -295,7 +276,7 @@ def churn_model_refresh(spark: SparkSession, tables_dir: str, as_of=None, out_di
     evaluation = evaluate_model(spark, run)
     prep = run.preparation
     test_rows = evaluation.test_rows
-    train_rows = prep.feature_rows - prep.quarantined_rows - test_rows
+    train_rows = prep.prepared.where("split = 'train'").count()
     return spark.createDataFrame(
         [(day, prep.feature_rows, train_rows, test_rows, prep.quarantined_rows, evaluation.roc_auc)],
         "as_of date, feature_rows bigint, train_rows bigint, test_rows bigint, quarantined_rows bigint, roc_auc double",

@@ -62,7 +62,7 @@ v AS (
            (SELECT count(*) FROM usage_events e
             WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = e.customer_id)) AS orphan_rows,
            count(*) FILTER (WHERE feature_used IS NULL) AS null_feature_used,
-           count(*) FILTER (WHERE feature_used <> lower(trim(feature_used))) AS nonstandard_feature_used,
+           count(*) FILTER (WHERE feature_used <> lower(regexp_replace(feature_used, '^\\s+|\\s+$', '', 'g'))) AS nonstandard_feature_used,
            count(*) FILTER (WHERE session_minutes IS NULL) AS null_session_minutes,
            count(*) FILTER (WHERE session_minutes < 0) AS negative_session_minutes,
            count(*) FILTER (WHERE session_minutes > 1440) AS over_day_session_minutes,

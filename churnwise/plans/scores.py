@@ -225,19 +225,28 @@ def roc_auc_by_model_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact ROC-AUC of every model version's logged scores."""
     labelled = labelled_scores(spark, tables_dir, None)
     table = M.roc_auc_table(labelled, "label", "p", ("model_version",))
-    return table.select(
+    positives, negatives = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("positives", "negatives"))
+    return _for_all_versions(spark, tables_dir, table).select(
         "model_version",
-        (F.col("positives") + F.col("negatives")).alias("scored_customers"),
-        "positives",
-        "negatives",
+        (positives + negatives).alias("scored_customers"),
+        positives.alias("positives"),
+        negatives.alias("negatives"),
         "roc_auc",
     )
 
 
+def _for_all_versions(spark: SparkSession, tables_dir: str, table: DataFrame) -> DataFrame:
+    """``table`` with a row for each logged version, also for those without a labelled customer."""
+    scores, _ = _tables(spark, tables_dir)
+    return scores.select("model_version").where("model_version is not null").distinct().join(table, "model_version", "left")
+
+
 def approx_roc_auc(spark: SparkSession, tables_dir: str, bins: int = 10000) -> DataFrame:
     """ROC-AUC per model version from a histogram of binned probabilities."""
     labelled = labelled_scores(spark, tables_dir, None)
-    return M.approx_roc_auc_table(labelled, "label", "p", ("model_version",), bins)
+    table = M.approx_roc_auc_table(labelled, "label", "p", ("model_version",), bins)
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("positives", "negatives")]
+    return _for_all_versions(spark, tables_dir, table).select("model_version", *counts, "roc_auc")
 
 
 def _predicted(spark, tables_dir, model_version, threshold, inclusive):
@@ -277,10 +286,9 @@ def confusion_matrix_tuned(
 def precision_recall_curve(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
     """Precision and recall at every distinct logged probability; fails with no churner."""
     labelled = labelled_scores(spark, tables_dir, model_version)
-    curve = M.precision_recall_curve(labelled, "label", "p")
-    if curve.where(F.col("recall").isNull()).limit(1).count():
+    if labelled.where("label = 1").isEmpty():
         raise M.SingleClassError("the precision-recall curve needs at least one churned row")
-    return curve
+    return M.precision_recall_curve(labelled, "label", "p")
 
 
 def f1_curve(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_MODEL_VERSION) -> DataFrame:

@@ -19,6 +19,9 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Text may hold line breaks, so a file is read as a whole; this bounds its size.
+_ROWS_PER_FILE = 1_000_000
+
 # The reader would turn a quoted empty field into NULL as well; it is read as
 # this marker instead and turned back into the empty string.
 _EMPTY_MARKER = "\u0000empty\u0000"
@@ -30,7 +33,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     Doubles are written in their shortest exact text, so they read back bit
     for bit.  No ``coalesce(1)``: every task writes its own part.
     """
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**_CSV_OPTIONS).option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -38,6 +41,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     raw = (
         spark.read.options(**_CSV_OPTIONS)
         .option("emptyValue", _EMPTY_MARKER)
+        .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .schema(schema)

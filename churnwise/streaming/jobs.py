@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,10 +87,17 @@ def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """Everything the batches wrote to ``path`` (empty when none ran)."""
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except Exception:  # no batch has written yet: the folder does not exist
+    except AnalysisException as error:
+        if not _nothing_written(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
+def _nothing_written(error: AnalysisException) -> bool:
+    """Whether a read failed because no batch has written to the folder yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 _VALIDATION_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -205,7 +213,9 @@ def stream_events_ingest(
             stored = spark.read.parquet(table_dir).where(F.col("event_day").isin(*days)).select(*_INGESTED_COLUMNS)
             cond = [rows[c].eqNullSafe(stored[c]) for c in keys]
             fresh = rows.join(stored, cond, "left_anti")
-        except Exception:  # first batch: nothing stored yet
+        except AnalysisException as error:
+            if not _nothing_written(error):
+                raise
             fresh = rows
         # One file per touched day and batch: without the exchange every task
         # would add a file to every day it saw, and later batches would read
