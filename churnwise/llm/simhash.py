@@ -75,7 +75,8 @@ def segments(max_bits: int, rows: int) -> list[tuple[int, int, int]]:
     finds about one stranger.  Radii are dealt so that ``max_bits`` differing bits cannot exceed
     all of them at once; any number of segments gives the same links.
     """
-    count = max(1, min(max_bits + 1, FINGERPRINT_BITS // max(13, math.ceil(math.log2(max(2, rows))))))
+    fitting = FINGERPRINT_BITS // max(13, math.ceil(math.log2(max(2, rows))))
+    count = min(max_bits + 1, max(2, fitting))  # one segment alone would have a ball of all near fingerprints
     cuts = [FINGERPRINT_BITS * i // count for i in range(count + 1)]
     shares = [(max_bits + 1) // count + (i < (max_bits + 1) % count) for i in range(count)]
     return [(cuts[i], cuts[i + 1] - cuts[i], shares[i] - 1) for i in range(count)]
@@ -83,7 +84,9 @@ def segments(max_bits: int, rows: int) -> list[tuple[int, int, int]]:
 
 def _keys(number: int, first: int, width: int, radius: int) -> tuple[Column, Column]:
     """A fingerprint's entry in a segment's table, and the entries it looks up there."""
-    own = F.shiftrightunsigned("fingerprint", first).bitwiseAND(F.lit((1 << width) - 1))
+    own = F.col("fingerprint")
+    if width < FINGERPRINT_BITS:
+        own = F.shiftrightunsigned(own, first).bitwiseAND(F.lit((1 << width) - 1))
     flips = [sum(1 << bit for bit in bits) for r in range(radius + 1) for bits in combinations(range(width), r)]
 
     def entry(value: Column) -> Column:
