@@ -33,7 +33,7 @@ from churnwise.llm.pieces import PieceCache, laid_out, text_chunks
 class MergeAutomaton:
     """Deterministic automaton of a BPE vocabulary and its merges, in order."""
 
-    def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], word_end: str = "", most_states: int = 400_000):
+    def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], word_end: str = "", most_states: int = 150_000):
         self.vocab, self.word_end, self.most_states = vocab, word_end, most_states
         self.never = len(merges)
         # By token: the merge that made it and its two parts; symbols were there from the start.
@@ -46,11 +46,11 @@ class MergeAutomaton:
             self.merged.setdefault((u, v), step)
             if w not in self.left:
                 self.born[w], self.left[w], self.right[w] = step, u, v
-        self.joined: dict[tuple[int, int], bool] = {}
         self._clear()
 
     def _clear(self) -> None:
         self.next: dict[tuple[int, str], int] = {}
+        self.joined: dict[tuple[int, int], bool] = {}
         # By state: its last token, the state before that token, the prefix, and the state one symbol earlier.
         self.last, self.before, self.text, self.parent = [-1], [0], [""], [0]
 
@@ -163,7 +163,7 @@ def _tokenizer(tokenizer_json: str) -> tuple[WordTokenizer, PieceCache]:
     """This Python worker's automaton, with what it has encoded so far."""
     if tokenizer_json not in _tokenizers:
         tokenizer = WordTokenizer(tokenizer_json)
-        _tokenizers[tokenizer_json] = tokenizer, PieceCache(tokenizer.encode)
+        _tokenizers[tokenizer_json] = tokenizer, PieceCache(tokenizer.encode, most=300_000)
     return _tokenizers[tokenizer_json]
 
 

@@ -34,7 +34,7 @@ def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
 class PieceCache:
     """Encoded pieces by their text; emptied when it holds ``most`` of them."""
 
-    def __init__(self, encode: Callable[[str], object], most: int = 800_000):
+    def __init__(self, encode: Callable[[str], object], most: int = 500_000):
         self.encode, self.most, self.known = encode, most, {}
 
     def all(self, pieces: list[str]) -> list:
