@@ -96,12 +96,12 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     order, _ = store(weighted_sets.neighbours(docs), "neighbours")
     texts = weighted_sets.edited_texts(docs, order)
     # Partitioned by row already: both versions are counted and sampled without another shuffle.
-    own = F.struct("text", F.lit(None).cast("string").alias("sha256"))
-    edited = F.struct(F.col("edited").alias("text"), F.sha2("edited", 256).alias("sha256"))
+    own = F.struct("text", F.lit(None).cast("binary").alias("sha256"))
+    edited = F.struct(F.col("edited").alias("text"), F.unhex(F.sha2("edited", 256)).alias("sha256"))
     versions = texts.select("row", F.explode(F.array(own, edited)).alias("version")).select("row", "version.*")
     sampled = weighted_sets.fingerprints(versions, ["row", "sha256"])
     both = sampled.groupBy("row").agg(
-        F.max("sha256").alias("edited_sha256"),
+        F.lower(F.hex(F.max("sha256"))).alias("edited_sha256"),
         F.max(F.when(F.col("sha256").isNull(), F.col("samples"))).alias("own"),
         F.max(F.when(F.col("sha256").isNotNull(), F.col("samples"))).alias("edited"),
     )
