@@ -12,6 +12,8 @@ text lies; only fingerprints travel.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,17 +92,21 @@ def neighbours(docs: DataFrame, row: str = "row") -> DataFrame:
     )
 
 
-def edited_texts(docs: DataFrame, following: DataFrame, row: str = "row") -> DataFrame:
+def edited_texts(docs: DataFrame, following: DataFrame, row: str = "row", partition_chars: int = 8_000_000) -> DataFrame:
     """``row``, ``text`` and ``edited``: each text with its last half taken from the next document.
 
     The last half (rounded down, in code points) is replaced by as many leading code points of the
     next document, or by all of it if that is shorter.  ``following`` comes from ``neighbours``.  A text
     travels once, to its own row; of its copy for the row before it only the needed part does.
+    Partitions hold about ``partition_chars`` of text, so that counting their words fits in memory.
     """
+    chars = following.agg(F.coalesce(F.sum("n_chars"), F.lit(0))).first()[0]
+    partitions = max(1, math.ceil(chars / partition_chars))
     texts = docs.select(row, F.coalesce("text", F.lit("")).alias("text"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     wanted = following.select(F.col("next_row").alias(row), F.col(row).alias("to"), half.alias("half"))
     tails = texts.join(wanted, row).select("to", F.substring("text", F.lit(1), F.col("half")).alias("tail"))
     own_half = F.length("text") - F.floor(F.length("text") / 2)
     head = F.substring("text", F.lit(1), own_half.cast("int"))
+    texts, tails = texts.repartition(partitions, row), tails.repartition(partitions, "to")
     return texts.join(tails, texts[row] == tails["to"]).select(row, "text", F.concat(head, "tail").alias("edited"))
