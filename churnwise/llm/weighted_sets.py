@@ -102,11 +102,12 @@ def edited_texts(docs: DataFrame, following: DataFrame, row: str = "row", partit
     """
     chars = following.agg(F.coalesce(F.sum("n_chars"), F.lit(0))).first()[0]
     partitions = max(1, math.ceil(chars / partition_chars))
-    texts = docs.select(row, F.coalesce("text", F.lit("")).alias("text"))
+    # Both joins read the same shuffle of the texts.
+    texts = docs.select(row, F.coalesce("text", F.lit("")).alias("text")).repartition(partitions, row)
     half = F.floor(F.col("n_chars") / 2).cast("int")
     wanted = following.select(F.col("next_row").alias(row), F.col(row).alias("to"), half.alias("half"))
     tails = texts.join(wanted, row).select("to", F.substring("text", F.lit(1), F.col("half")).alias("tail"))
     own_half = F.length("text") - F.floor(F.length("text") / 2)
     head = F.substring("text", F.lit(1), own_half.cast("int"))
-    texts, tails = texts.repartition(partitions, row), tails.repartition(partitions, "to")
+    tails = tails.repartition(partitions, "to")
     return texts.join(tails, texts[row] == tails["to"]).select(row, "text", F.concat(head, "tail").alias("edited"))
