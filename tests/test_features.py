@@ -104,19 +104,35 @@ def test_month_ends():
     assert len(ends) == 18 and ends[0] == dt.date(2024, 1, 31) and ends[1] == dt.date(2024, 2, 29)
 
 
-def test_upsert_rewrites_only_changed_buckets_and_is_idempotent(spark, work_dir):
-    from churnwise.operators.merge import create_bucketed, merge_bucketed, read_state
+def test_refresh_writes_only_changed_keys(spark, work_dir):
+    from churnwise.operators.merge import create_stored, merge_stored, read_state
 
-    customers, events = _customers(spark), _events(spark)
-    old = feat.customer_features(customers, events, dt.date(2025, 6, 29))
-    new = feat.customer_features(customers, events, AS_OF)
+    table = lambda rows: spark.createDataFrame(rows, "id long, value string")
+    old = [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (None, "n")]
+    new = [(1, "a"), (2, "b"), (4, "d"), (None, "n"), (None, None)]  # one copy less, one gone, one new, one more
     path = f"{work_dir}/store"
-    create_bucketed(spark, old, path, "customer_id", 2, {"as_of": "2025-06-29"})
-    first = merge_bucketed(spark, new, path, {"as_of": "2025-06-30"})
-    assert rows_of(first.table.drop("bucket").select(*FEATURE_COLUMNS)) == rows_of(new)
-    again = merge_bucketed(spark, new, path, {"as_of": "2025-06-30"})
-    assert again.changed_buckets == 0
+    create_stored(spark, table(old), path, "id", {"as_of": "2025-06-29"})
+    first = merge_stored(spark, table(new), path, {"as_of": "2025-06-30"})
+    assert rows_of(first.table) == rows_of(table(new))
+    assert first.changed_keys == 4  # all but 1
+    assert merge_stored(spark, table(new), path, {"as_of": "2025-06-30"}).changed_keys == 0
     assert read_state(spark, path)["as_of"] == "2025-06-30"
+    # A table can lose its last row and get rows again, also where its sets are written anew.
+    emptied = merge_stored(spark, table([]), path, {})
+    assert emptied.table.count() == 0
+    assert rows_of(merge_stored(spark, table(old), path, {}, most_sets=2).table) == rows_of(table(old))
+    assert len(read_state(spark, path)["sets"]) == 1
+
+
+def test_feature_refresh_leaves_idle_customers_alone(spark, small_dir, work_dir):
+    out = jobs.customer_features_upsert(spark, small_dir, out_dir=work_dir)
+    customers, events = jobs.load_inputs(spark, small_dir)
+    assert rows_of(out) == rows_of(feat.customer_features(customers, events, dt.date(2025, 6, 30)))
+    from churnwise.operators.merge import read_state
+
+    first, second = read_state(spark, f"{work_dir}/features")["sets"]
+    count = lambda name: spark.read.parquet(f"{work_dir}/features/{name}").count()
+    assert 0 < count(second) < count(first)
 
 
 @pytest.mark.parametrize("days", [30, 90])
