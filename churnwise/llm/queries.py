@@ -90,9 +90,18 @@ def token_id_files(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return id_files.read_id_files(spark, path)
 
 
+def _numbered(table: DataFrame) -> DataFrame:
+    """``table``, read from Parquet files, with a unique long ``row`` that every scan gives again, however it splits the files."""
+    place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index")
+    paths = sorted(r.file for r in table.select(place[0]).distinct().collect())
+    files = table.sparkSession.createDataFrame(list(enumerate(paths)), "number long, file string")
+    row = F.shiftleft("number", 40) + F.col("index")
+    return table.select("*", *place).join(F.broadcast(files), "file").select(*table.columns, row.alias("row"))
+
+
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of each document and of an edited copy, and how alike they and the next document are."""
-    docs = _table(spark, tables_dir, "documents").withColumn("row", F.monotonically_increasing_id())
+    docs = _numbered(_table(spark, tables_dir, "documents"))
     order, _ = store(weighted_sets.neighbours(docs), "neighbours")
     texts = weighted_sets.edited_texts(docs, order)
     # Partitioned by row already: both versions are counted and sampled without another shuffle.
