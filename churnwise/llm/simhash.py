@@ -57,15 +57,18 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
     return int(np.packbits(votes * 2 > shingles, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a long) of every row of ``docs``."""
+def fingerprints(docs: DataFrame, shingle_words: int = 4, *keys: str) -> DataFrame:
+    """``doc_id``, ``keys`` (longs) and ``fingerprint`` (the 64 bits as a long) of every row of ``docs``."""
+    names = ["doc_id", *keys]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            *ids, texts = batch.columns
+            prints = np.array([fingerprint(t.as_py(), shingle_words) for t in texts], np.uint64)
+            yield pa.RecordBatch.from_arrays([*ids, pa.array(prints.view(np.int64))], [*names, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, "doc_id long, fingerprint long")
+    schema = ", ".join(f"{name} long" for name in [*names, "fingerprint"])
+    return docs.select(*(F.col(name).cast("long") for name in names), "text").mapInArrow(hashed, schema)
 
 
 def segments(max_bits: int, rows: int) -> list[tuple[int, int, int]]:
@@ -110,6 +113,15 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     ).select("a", "b")
 
 
+def _linked(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """``fingerprint``, ``first`` (an aggregate of its rows) and ``component`` of every distinct fingerprint."""
+    distinct, _ = store(prints.groupBy("fingerprint").agg(first.alias("first")), "fingerprints")
+    linked = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
+    return distinct.join(linked, distinct.fingerprint == linked.node, "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every row of ``docs``.
 
@@ -119,22 +131,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     component's smallest unless all its ids are null.
     """
     prints, _ = store(fingerprints(docs, shingle_words), "fingerprints")
-    distinct, _ = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
-    linked = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
-    grouped = distinct.join(linked, distinct.fingerprint == linked.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
-    )
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    grouped = _linked(prints, F.min("doc_id"), max_bits)
+    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     groups = grouped.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_first(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """Rows of ``docs`` with the smallest ``doc_id`` of their near-duplicate group, once each.
+    """One row of each near-duplicate group of ``docs``: the one with the smallest ``doc_id``.
 
-    Rows that repeat an id are near-duplicates of their own group only if their texts are; of rows
-    with the same id and fingerprint one stays.  Rows without an id stay, as nothing can name them.
+    Groups are made of rows, so rows that share an id, or have none, are kept or dropped by their
+    texts like any others.  A row without an id stays only if its whole group has none.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    # Written once, so that the key stays with its row.
+    rows, _ = store(docs.withColumn("row", F.monotonically_increasing_id()), "keyed-documents")
+    prints, _ = store(fingerprints(rows, shingle_words, "row"), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = _linked(prints, first, max_bits).groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(kept.select("first.row"), "row", "left_semi").select(*docs.columns)

@@ -70,6 +70,16 @@ def test_simhash_groups_match_brute_force(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    # Made-up texts: an id delivered twice, an id with two unrelated texts, and copies without an id.
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(50)) for name in "abcd")
+    rows = [(5, one), (5, one), (7, one), (5, two), (3, two), (None, two), (None, three), (None, three), (8, four), (None, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_first(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(5, one), (3, two), (None, three), (8, four)], key=str)
+    assert simhash.keep_first(docs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("max_bits", [0, 3, 4])
 def test_fingerprint_links_are_complete(spark, max_bits):
     rng = np.random.default_rng(max_bits)
