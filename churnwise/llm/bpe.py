@@ -1,16 +1,14 @@
-"""BPE encoding and decoding with an automaton compiled from the merge table.
-
-Compilation goes through the merges in order and adds one gadget for each: merging
-``u`` and ``v`` to ``w`` adds an arc for ``w`` wherever one for ``u`` leaves, lets it end
-where ``v``'s ends, and takes the arc for ``v`` out of the state behind ``u``.  What is
-left are the sequences of tokens that merging can produce, one for each string.
-With tens of thousands of tokens the full table of arcs would have billions of
-entries, so a gadget is kept as links to the rows it copies, and a row's entry is
-worked out when a text first needs it.
-
-Words are read symbol by symbol over a table of transitions that grows with the
-words seen.  A state stands for a prefix and knows its last token and the state
-before it, so the tokens of a word are read off backwards from its last state.
+"""BPE encoding and decoding by the pairs of tokens that merging can leave side by side.
+
+A sequence of tokens is what merging makes of its string exactly if each token may
+follow the one before it, and every string has one such sequence.  Whether a token
+may follow another is worked out from the merges when a text first needs it: the
+full table of pairs would have billions of entries for tens of thousands of tokens.
+
+A word is read symbol by symbol.  Each place knows the last token of the word up to
+there and where that token begins, so the tokens are read off backwards from the end.
+A token begins no further back than the longest token is long, so time and memory
+grow with the length of a word and not with its square.
 Decoding emits the labels of the tokens.
 """
 
@@ -18,6 +16,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,10 +30,11 @@ from churnwise.llm.pieces import PieceCache, laid_out, text_chunks
 
 
 class MergeAutomaton:
-    """Deterministic automaton of a BPE vocabulary and its merges, in order."""
+    """Encoder of words by a BPE vocabulary and its merges, in order."""
 
-    def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], word_end: str = "", most_states: int = 150_000):
-        self.vocab, self.word_end, self.most_states = vocab, word_end, most_states
+    def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], word_end: str = "", most_pairs: int = 1_000_000):
+        self.vocab, self.word_end, self.most_pairs = vocab, word_end, most_pairs
+        self.longest = max(map(len, vocab), default=0)
         self.never = len(merges)
         # By token: the merge that made it and its two parts; symbols were there from the start.
         self.born = dict.fromkeys(vocab.values(), -1)
@@ -46,22 +46,18 @@ class MergeAutomaton:
             self.merged.setdefault((u, v), step)
             if w not in self.left:
                 self.born[w], self.left[w], self.right[w] = step, u, v
-        self._clear()
-
-    def _clear(self) -> None:
-        self.next: dict[tuple[int, str], int] = {}
         self.joined: dict[tuple[int, int], bool] = {}
-        # By state: its last token, the state before that token, the prefix, and the state one symbol earlier.
-        self.last, self.before, self.text, self.parent = [-1], [0], [""], [0]
 
     def follows(self, x: int, y: int) -> bool:
-        """Whether the state behind token ``x`` has an arc for ``y``.
+        """Whether merging can leave token ``y`` right behind token ``x``.
 
-        It has none if some merge took it out: one that joins a right end of ``x`` to a left end of
-        ``y`` before either end had become part of something larger.
+        It cannot if some merge joins a right end of ``x`` to a left end of ``y`` before either end
+        had become part of something larger.
         """
         known = self.joined.get((x, y))
         if known is None:
+            if len(self.joined) >= self.most_pairs:
+                self.joined.clear()
             known = self.joined[x, y] = self._follows(x, y)
         return known
 
@@ -80,38 +76,26 @@ class MergeAutomaton:
             end_limit, end = self.born[end], self.right.get(end)
         return True
 
-    def _step(self, state: int, symbol: str) -> int:
-        """The state behind ``symbol``, added to the table if it is new."""
-        text = self.text[state] + symbol
-        back = [state]
-        while back[-1]:
-            back.append(self.parent[back[-1]])
-        # The last token begins at one of the states on the way here, and only one fits.
-        for origin in reversed(back):
-            token = self.vocab.get(text[len(self.text[origin]) :])
-            if token is not None and (not origin or self.follows(self.last[origin], token)):
-                break
-        else:
-            raise ValueError(f"no token for {text!r}")
-        new = self.next[state, symbol] = len(self.last)
-        self.last.append(token)
-        self.before.append(origin)
-        self.text.append(text)
-        self.parent.append(state)
-        return new
-
     def encode_word(self, word: str) -> list[int]:
         """Tokens of a word of known symbols."""
-        if len(self.last) > self.most_states:
-            self._clear()
-        state, transitions = 0, self.next
-        for symbol in (*word[:-1], word[-1] + self.word_end):
-            found = transitions.get((state, symbol))
-            state = self._step(state, symbol) if found is None else found
+        vocab, follows, size = self.vocab, self.follows, len(word)
+        # By place: the last token of the word up to there, and where it begins.
+        last, begin = array("q", [-1]), array("q", [0])
+        for end in range(1, size + 1):
+            tail = self.word_end if end == size else ""
+            # Only one token fits.
+            for start in range(max(0, end - self.longest), end):
+                token = vocab.get(word[start:end] + tail)
+                if token is not None and (not start or follows(last[start], token)):
+                    break
+            else:
+                raise ValueError(f"no token ends at symbol {end} of {word[:100]!r}")
+            last.append(token)
+            begin.append(start)
         ids = []
-        while state:
-            ids.append(self.last[state])
-            state = self.before[state]
+        while size:
+            ids.append(last[size])
+            size = begin[size]
         return ids[::-1]
 
 

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -183,6 +184,21 @@ def test_merge_automaton_encodes_and_decodes_like_the_tokenizer(spark):
         assert row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_long_words_are_encoded_in_little_memory():
+    from tokenizers import Tokenizer
+
+    file = _file("word_bpe_49k.json")
+    encoder, tokenizer = bpe.WordTokenizer(file), Tokenizer.from_str(file)
+    letters = "".join(np.random.default_rng(4).choice(list("etaoinshr"), 100_000))
+    for word in (letters, "a" * 100_000, "!?" * 50_000):
+        tracemalloc.start()
+        ids = np.frombuffer(encoder.encode(word), "<u4").tolist()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert ids == tokenizer.encode(word, add_special_tokens=False).ids
+        assert peak < 100_000_000
+
+
 def test_weighted_samples_estimate_generalised_jaccard(spark):
     left, right = "a " * 6 + "b " * 3 + "c d e f", "a " * 2 + "b " * 6 + "c d x y"
     texts = spark.createDataFrame([(0, left), (1, right), (2, left), (3, None), (4, "")], "row long, text string")
