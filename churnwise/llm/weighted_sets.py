@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.stored import store
 
-SAMPLES = 32
+#: Places of a fingerprint: the standard error of a likeness is 0.044 at most.
+SAMPLES = 128
+# Places drawn from one row; Spark compiles aggregations of up to 100 columns only.
+_BAND = 32
 #: What separates words: ASCII white space.
 GAPS = r"[\x20\x09-\x0D]+"
 # Bits of a uniform number, and of the name of a sample.
@@ -32,8 +35,12 @@ def _uniform(bits: Column, first: int, width: int = _UNIFORM_BITS) -> Column:
 
 
 def _sample(place: int) -> Column:
-    """Height and name of the draw of ``term`` with log-weight ``size``, packed in one long that sorts by height."""
-    one, two = F.xxhash64("term", F.lit(2 * place)), F.xxhash64("term", F.lit(2 * place + 1))
+    """Height and name of the draw of ``term`` with log-weight ``size``, packed in one long that sorts by height.
+
+    ``place`` counts within the row's ``band``.
+    """
+    seed = F.col("band") * (2 * _BAND) + 2 * place
+    one, two = F.xxhash64("term", seed), F.xxhash64("term", seed + 1)
     step = -F.ln(_uniform(one, 0) * _uniform(one, _UNIFORM_BITS))
     height = F.ln(-F.ln(_uniform(two, 0) * _uniform(two, _UNIFORM_BITS)))
     shift = _uniform(one.bitwiseXOR(two), 2 * _UNIFORM_BITS, 14)
@@ -53,9 +60,12 @@ def fingerprints(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> D
     words = F.split(F.coalesce("text", F.lit("")), GAPS)
     terms = texts.select(*keys, F.explode(words).alias("word")).select(*keys, F.xxhash64("word").alias("term"))
     counts = terms.groupBy(*keys, "term").agg(F.ln(F.count("*")).alias("size"))
-    drawn = counts.groupBy(*keys).agg(*(F.min(_sample(i)).alias(f"s{i}") for i in range(samples)))
+    bands = F.explode(F.array(*map(F.lit, range(math.ceil(samples / _BAND))))).alias("band")
+    drawn = counts.select("*", bands).groupBy(*keys, "band").agg(*(F.min(_sample(i)).alias(f"s{i}") for i in range(_BAND)))
     name = lambda i: F.col(f"s{i}").bitwiseAND(F.lit((1 << _NAME_BITS) - 1)).cast("int")
-    return drawn.select(*keys, F.array(*map(name, range(samples))).alias("samples"))
+    named = drawn.select(*keys, F.struct("band", F.array(*map(name, range(_BAND))).alias("names")).alias("part"))
+    parts = named.groupBy(*keys).agg(F.array_sort(F.collect_list("part")).alias("parts"))
+    return parts.select(*keys, F.slice(F.flatten("parts.names"), 1, samples).alias("samples"))
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:

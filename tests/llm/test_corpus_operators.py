@@ -209,6 +209,16 @@ def test_weighted_samples_estimate_generalised_jaccard(spark):
     assert np.mean(np.array(prints[0]) == np.array(prints[1])) == pytest.approx(7 / 18, abs=0.12)
 
 
+def test_fingerprints_of_the_usual_size_tell_likeness_closely(spark):
+    # Made-up pairs of texts: 70 words in common and 15 of their own each.
+    text = lambda pair, own: " ".join([*(f"w{pair}.{i}" for i in range(70)), *(f"{own}{pair}.{i}" for i in range(15))])
+    texts = spark.createDataFrame([(2 * p + k, text(p, "ab"[k])) for p in range(300) for k in (0, 1)], "row long, text string")
+    prints = {r.row: np.array(r.samples) for r in weighted_sets.fingerprints(texts, ["row"]).collect()}
+    errors = np.array([np.mean(prints[2 * p] == prints[2 * p + 1]) - 0.7 for p in range(300)])
+    assert abs(errors.mean()) < 0.01
+    assert np.sqrt((errors**2).mean()) < 0.05
+
+
 def test_edited_texts_take_their_end_from_the_next_document(spark):
     texts = ["abcde", "12", None, "é€😀xyz"]
     docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "row long, doc_id long, text string")
