@@ -1,12 +1,13 @@
 """Near-duplicate embeddings by a PCA-ordered, tiled comparison.
 
-Vectors are scaled to length 1 and turned onto the principal axes of the whole
+Vectors are scaled to unit norm and turned onto the principal axes of the whole
 table, so that the first coordinates hold most of every product.  Sorted along
 the first axis they are cut into tiles of equal size.  Two tiles are compared
 only if they lie close enough on that axis, and inside a pair of tiles the
 product is built up from the leading coordinates: what the others can still add
 is at most the product of the two remaining lengths, so a pair is dropped as
-soon as it cannot reach the threshold.  The result is exact.
+soon as it cannot reach the threshold.  The result is exact.  Vectors of different
+lengths have no cosine, so each length present has axes and tiles of its own.
 
 Tile pairs report link counts and one link towards each local group's smallest
 member, never the pairs themselves, so dense groups cost no extra rows.
@@ -15,6 +16,7 @@ member, never the pairs themselves, so dense groups cost no extra rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,25 +42,26 @@ def similar_vectors(
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked directly) and
     ``component_id`` (smallest vec_id reachable, its own included).  Null vectors, zero vectors and
-    those with a null or non-finite component link with nothing, like vectors whose length differs
-    from that of most.  Repeated rows count as vectors of their own; an empty table gives an empty
-    result.  ``leading`` lists after how many coordinates pairs are tested against the threshold.
+    those with a null or non-finite component link with nothing; all others are compared with every
+    vector of the same length.  Repeated rows count as vectors of their own; an empty table gives an
+    empty result.  ``leading`` lists after how many coordinates pairs are tested against the threshold.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    sized = rows.where(finite & F.exists("embedding", lambda x: x != 0)).withColumn("length", F.size("embedding"))
-    usual = sized.groupBy("length").count().orderBy(F.desc("count"), "length").first()
-    if usual is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-
     classes, _ = store(
-        sized.where(F.col("length") == usual["length"])
+        rows.where(finite & F.exists("embedding", lambda x: x != 0))
         .groupBy("embedding")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id()),
         "vectors",
     )
-    found, _ = store(_tile_links(classes, usual["length"], threshold, tile_rows, leading), "vector-links")
+    length = F.size("embedding")
+    widths = sorted(row[0] for row in classes.select(length).distinct().collect())
+    if not widths:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+
+    links = [_tile_links(classes.where(length == width), width, threshold, tile_rows, leading) for width in widths]
+    found, _ = store(reduce(DataFrame.union, links), "vector-links")
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
 
@@ -89,7 +92,7 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 
 def principal_axes(classes: DataFrame, width: int) -> np.ndarray:
-    """Principal axes of all unit vectors, strongest first, as columns.
+    """Principal axes of all unit vectors of one length, strongest first, as columns.
 
     Tasks send sums of products; what reaches the driver is one matrix of width x width.
     """

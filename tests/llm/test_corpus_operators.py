@@ -58,6 +58,18 @@ def test_similar_vectors_match_brute_force(spark):
     assert vectors.similar_vectors(table.limit(0)).count() == 0
 
 
+def test_similar_vectors_link_within_every_length(spark):
+    rows = [(i, [1.0, float(i), 0.0]) for i in range(0, 50, 10)]
+    rows += [(100, [1.0, 0.0]), (101, [1.0, 0.0]), (102, [5.0, 0.1]), (103, [0.0, 1.0]), (200, [2.0]), (201, [3.0]), (202, [-1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.similar_vectors(table).collect()}
+    assert got == {
+        **{0: (0, 0), 10: (3, 10), 20: (3, 10), 30: (3, 10), 40: (3, 10)},
+        **{100: (2, 100), 101: (2, 100), 102: (2, 100), 103: (0, 103)},
+        **{200: (1, 200), 201: (1, 200), 202: (0, 202)},
+    }
+
+
 def test_simhash_groups_match_brute_force(spark):
     docs = _docs(spark)
     assert simhash.fingerprint("A b") == xxhash.xxh64_intdigest(b"a b", 42)
