@@ -37,6 +37,8 @@ MAX_BINS = 128
 LEAST_PARTITIONS, ROWS_PER_PARTITION = 8, 20_000
 
 SCALED_PREFIX = "scaled_"
+# Tells the forest that the label has two classes even where the train rows hold one.
+_TWO_CLASSES = {"ml_attr": {"type": "binary", "name": "label"}}
 
 
 class ModelNotFoundError(FileNotFoundError):
@@ -75,7 +77,7 @@ def fit_model(train: DataFrame, stats: list[tuple[str, float, float]], params: d
     pipeline = Pipeline(stages=[scaler_transformer(stats), assembler, forest(params)])
     arranged = (
         train.select("customer_id", *[F.col(n).cast("double") for n in MODEL_INPUTS], "weight",
-                     F.col("churned").cast("double").alias("label"))
+                     F.col("churned").cast("double").alias("label", metadata=_TWO_CLASSES))
         .repartition(max(LEAST_PARTITIONS, math.ceil(train.count() / ROWS_PER_PARTITION)), "customer_id")
         .sortWithinPartitions("customer_id", *MODEL_INPUTS)
     )

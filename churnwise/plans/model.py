@@ -10,9 +10,6 @@ The chain for one ``as_of`` writes every artifact under one output folder:
 ``model/``               the pipeline (scaler, assembler, forest) and plan encoding
 ``importances/``         one JSON object, largest importance first
 ``evaluation/``          test predictions, summary, reports, confusion matrix, curve
-
-A chain trained in a session is remembered per tables folder and ``as_of``,
-so the model queries of one session share one fit.
 """
 
 from __future__ import annotations
@@ -34,6 +31,7 @@ from churnwise.operators import metrics as M
 from churnwise.operators import model as ML
 from churnwise.operators import prepare as P
 from churnwise.operators import requests as R
+from churnwise.operators.drivers import lower_medians, risk_drivers
 from churnwise.operators.quality import importance_ranking
 from churnwise.operators.single import with_single_row
 from churnwise.plans.features import MODEL_INPUT_ROWS_SQL, build_customer_features, model_input_rows
@@ -303,11 +301,33 @@ def churn_model_reload_scoring(spark: SparkSession, tables_dir: str, as_of=None)
 
 
 def load_stored_model(spark: SparkSession, model_path: str | None, tables_dir: str, as_of=None):
-    """The model at ``model_path``, or the session's trained model when no path is given."""
+    """The model at ``model_path``, or one trained now when no path is given."""
     path = model_path or train_model(spark, tables_dir, as_of).model_path
     return ML.load_model(spark, path)
 
 
+def checked_features(features: DataFrame, classes: DataFrame) -> DataFrame:
+    """Feature rows with ``plan_encoded`` and ``reasons``, which is empty for rows that a model can score."""
+    coded = features.join(classes, "plan_type", "left")
+    missing = [F.when(F.col(c).isNull(), F.lit(f"{c}:missing")) for c in MODEL_INPUTS[:-1]]
+    reasons = F.array_compact(
+        F.array(
+            F.when(F.col("plan_type").isNull(), F.lit("plan_type:missing")).when(
+                F.col("plan_encoded").isNull(), F.lit("plan_type:unknown")
+            ),
+            *missing,
+        )
+    )
+    return coded.withColumn("reasons", reasons)
+
+
+def scorable_rows(checked: DataFrame) -> DataFrame:
+    """``customer_id`` and the seven model inputs of the rows of ``checked_features`` without a reason against them."""
+    return checked.where(F.size("reasons") == 0).select(
+        "customer_id", *[F.col(c).cast("double").alias(c) for c in MODEL_INPUTS]
+    )
+
+
 def customer_scoring(
     spark: SparkSession,
     tables_dir: str,
@@ -320,24 +340,11 @@ def customer_scoring(
     model, classes = load_stored_model(spark, model_path, tables_dir, as_of)
     out = out_dir or new_work_dir(spark, "customer_scoring")
     features = build_customer_features(spark, tables_dir, _as_of(as_of), out).features
-    coded = features.join(classes, "plan_type", "left")
-    missing = [F.when(F.col(c).isNull(), F.lit(f"{c}:missing")) for c in MODEL_INPUTS[:-1]]
-    reasons = F.array_compact(
-        F.array(
-            F.when(F.col("plan_type").isNull(), F.lit("plan_type:missing")).when(
-                F.col("plan_encoded").isNull(), F.lit("plan_type:unknown")
-            ),
-            *missing,
-        )
-    )
-    checked = coded.withColumn("reasons", reasons)
+    checked = checked_features(features, classes)
     write_json_records(
         checked.where(F.size("reasons") > 0).select("customer_id", "plan_type", "reasons"), f"{out}/rejected"
     )
-    good = checked.where(F.size("reasons") == 0).select(
-        "customer_id", *[F.col(c).cast("double").alias(c) for c in MODEL_INPUTS]
-    )
-    records = ML.predictions(ML.probability(model, good), threshold)
+    records = ML.predictions(ML.probability(model, scorable_rows(checked)), threshold)
     write_json_records(records, f"{out}/predictions")
     return spark.read.schema(records.schema).json(f"{out}/predictions")
 
@@ -399,3 +406,16 @@ def single_request_scoring(
     records = score_items(model, R.valid_single_items(validated), threshold).drop("position")
     write_json_records(records, f"{out}/predictions")
     return spark.read.schema(records.schema).json(f"{out}/predictions")
+
+
+def customer_risk_drivers(
+    spark: SparkSession, tables_dir: str, as_of=None, model_path: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """How much each model input raises or lowers each customer's churn score against a typical customer's."""
+    model, classes = load_stored_model(spark, model_path, tables_dir, as_of)
+    out = out_dir or new_work_dir(spark, "customer_risk_drivers")
+    features = build_customer_features(spark, tables_dir, _as_of(as_of), out).features
+    write_table(scorable_rows(checked_features(features, classes)), f"{out}/scorable")
+    rows = spark.read.parquet(f"{out}/scorable")
+    typical = lower_medians(rows)
+    return risk_drivers(model, rows, typical) if typical else risk_drivers(model, rows, dict.fromkeys(MODEL_INPUTS, 0.0))
