@@ -5,12 +5,13 @@ JSON object of the seven model inputs as its body; a ``/predict/batch``
 request carries a JSON array of ``{"customer_id": ..., "features": {...}}``
 items.  Both are turned into one row per scoring item, all in the JVM:
 
-* ``from_json`` into ``array<string>`` splits a body into its elements.  It
-  accepts the non-standard ``NaN`` and ``Infinity`` tokens and yields NULL for
-  text that is not valid JSON (a body cut off mid-text, say).
-* each element is parsed again into a ``VARIANT``; ``schema_of_variant``
-  then tells a text id from a numeric, a JSON null or an absent one, and a
-  number from text, which typed parsing cannot.
+* a body is parsed to an array of its elements' texts.  ``from_json`` ignores what follows
+  the first value, so the body is read twice in one text, once where only a list may go on
+  and once where only an object may: no text but a whole JSON value passes both.  It accepts the
+  non-standard ``NaN`` and ``Infinity`` tokens and yields NULL for text that is not valid JSON.
+* each element is parsed to its id, as a ``VARIANT`` that tells text from a number or null, and
+  the texts of its seven inputs.  Other keys are passed over, repeated ones too; of a repeated
+  input the last counts.
 
 Nothing here is a Python UDF, so parsing stays inside whole-stage code
 generation and scales with the number of partitions of the log.
@@ -20,7 +21,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnwise.config import MODEL_INPUTS
 from churnwise.functions.text import strip
@@ -29,32 +29,21 @@ SINGLE_ENDPOINT = "/predict"
 BATCH_ENDPOINT = "/predict/batch"
 UNKNOWN_CUSTOMER = "unknown"
 
-# Variant type names that are JSON numbers.
-_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
-# A body is parsed inside a wrapper: what follows it shows that the body ended where its text does.
-_WRAPPED = T.StructType([T.StructField("items", T.ArrayType(T.StringType())), T.StructField("end", T.IntegerType())])
+_BODY = "items ARRAY<STRING>, end INT"
+_ITEM = f"customer_id VARIANT, features STRUCT<{', '.join(f'{n} STRING' for n in MODEL_INPUTS)}>"
 _STRICT = {"allowSingleQuotes": "false"}
 # Decimal numbers as text, and the words for what is not finite.
 _DECIMAL_TEXT = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?(?i:nan|inf|infinity))$"
 
 
-def _type_of(v: Column) -> Column:
-    """Variant type name; DECIMAL(p,s) reads as DECIMAL, SQL NULL (absent) stays NULL."""
-    return F.regexp_replace(F.schema_of_variant(v), r"\(.*$", "")
-
-
-def _is_object_text(text: Column) -> Column:
-    return F.regexp_like(text, F.lit(r"^\s*\{"))
-
-
 def request_items(requests: DataFrame) -> DataFrame:
     """One row per request item, or one row at position -1 for an unusable body.
 
     Output: ``request_id, endpoint, position, body_valid, customer_id``,
     ``id_valid`` (False when the id is NULL, or null or not text in a batch
-    item), ``features_v`` (the item's inputs as a VARIANT object, NULL when
-    missing).  A batch of zero items gives no row.
+    item), ``features`` (the texts of the item's inputs, NULL when it has no
+    features object).  A batch of zero items gives no row.  A list element that is no
+    object is an item without id and features; text that holds an object counts as that object.
 
     Each parse is its own projection and later steps refer to its column, so
     a body or item is parsed once however many rules look at it.
@@ -62,80 +51,37 @@ def request_items(requests: DataFrame) -> DataFrame:
     body = F.col("body")
     single = F.col("endpoint") == F.lit(SINGLE_ENDPOINT)
     batch = F.col("endpoint") == F.lit(BATCH_ENDPOINT)
-    # A /predict body must be one JSON object; wrapping it in brackets lets the
-    # same array parser split and validate it.  A batch body must be an array
-    # whose elements are all objects.
+    around = lambda *parts: F.concat(*[body if part is None else F.lit(part) for part in parts])
+    text = F.when(
+        single & F.regexp_like(body, F.lit(r"^\s*\{")), around('{"items":[', None, '],"again":{"item":', None, '},"end":1}')
+    ).when(batch & F.regexp_like(body, F.lit(r"^\s*\[")), around('{"items":', None, ',"again":[', None, '],"end":1}'))
     parsed = requests.select(
-        "request_id",
-        "endpoint",
-        F.col("customer_id").alias("query_customer_id"),
-        F.from_json(
-            F.when(single & _is_object_text(body), F.concat(F.lit('{"items":['), body, F.lit('],"end":1}'))).when(
-                batch & F.regexp_like(body, F.lit(r"^\s*\[")), F.concat(F.lit('{"items":'), body, F.lit(',"end":1}'))
-            ),
-            _WRAPPED,
-            _STRICT,
-        ).alias("parsed"),
-    )
-    elements = F.when(F.col("parsed.end") == 1, F.col("parsed.items"))
-    shape_ok = (
-        elements.isNotNull()
-        & F.when(single, F.size(elements) == 1).otherwise(F.lit(True))
-        & F.forall(elements, lambda e: e.isNotNull() & _is_object_text(e))
-    )
-    staged = parsed.select(
-        "request_id", "endpoint", "query_customer_id", F.when(shape_ok, elements).alias("elements")
-    )
-    exploded = staged.where(F.col("elements").isNotNull()).select(
-        "request_id", "endpoint", "query_customer_id", F.posexplode("elements").alias("position", "element")
-    )
-    as_variant = exploded.select(
-        "request_id", "endpoint", "query_customer_id", "position", F.try_parse_json("element").alias("item")
-    )
-    is_single = F.col("endpoint") == F.lit(SINGLE_ENDPOINT)
-    located = as_variant.select(
-        "request_id",
-        "endpoint",
-        "query_customer_id",
-        "position",
-        F.variant_get("item", "$.customer_id", "variant").alias("id_v"),
-        F.when(is_single, F.col("item")).otherwise(F.variant_get("item", "$.features", "variant")).alias("features_v"),
+        "request_id", "endpoint", F.col("customer_id").alias("query_id"), F.from_json(text, _BODY, _STRICT).alias("parsed")
     )
-    typed = located.select(
+    usable = (F.col("parsed.end") == 1) & F.col("parsed.items").isNotNull()
+    listed = parsed.select(
         "request_id",
         "endpoint",
-        "query_customer_id",
-        "position",
-        "id_v",
-        _type_of(F.col("id_v")).alias("id_type"),
-        "features_v",
-        _type_of(F.col("features_v")).alias("features_type"),
-    )
-    id_v, id_type = F.col("id_v"), F.col("id_type")
-    batch_id = F.when(id_v.isNull(), F.lit(UNKNOWN_CUSTOMER)).when(
-        id_type == "STRING", F.variant_get(id_v, "$", "string")
-    )
-    items = typed.select(
-        "request_id",
-        "endpoint",
-        F.col("position").cast("int").alias("position"),
-        F.lit(True).alias("body_valid"),
-        F.when(is_single, F.col("query_customer_id")).otherwise(batch_id).alias("customer_id"),
-        F.when(is_single, F.col("query_customer_id").isNotNull())
-        .otherwise(id_v.isNull() | (id_type == "STRING"))
-        .alias("id_valid"),
-        F.when(F.col("features_type").startswith("OBJECT"), F.col("features_v")).alias("features_v"),
-    )
-    bad_bodies = staged.where(F.col("elements").isNull()).select(
+        "query_id",
+        F.coalesce(usable, F.lit(False)).alias("body_valid"),
+        F.posexplode(F.when(usable, F.col("parsed.items")).otherwise(F.array(F.lit(None).cast("string")))).alias("place", "element"),
+    )
+    item = F.when(single, F.concat(F.lit('{"features":'), "element", F.lit("}"))).otherwise(F.col("element"))
+    typed = listed.withColumn("item", F.from_json(item, _ITEM, _STRICT))
+    id_type = F.schema_of_variant("item.customer_id")
+    absent = F.get_json_object("element", "$.customer_id").isNull()
+    batch_id = F.when(id_type == "STRING", F.variant_get("item.customer_id", "$", "string")).when(
+        id_type.isNull() & absent & F.col("body_valid"), F.lit(UNKNOWN_CUSTOMER)
+    )
+    located = typed.select(
         "request_id",
         "endpoint",
-        F.lit(-1).alias("position"),
-        F.lit(False).alias("body_valid"),
-        F.when(F.col("endpoint") == F.lit(SINGLE_ENDPOINT), F.col("query_customer_id")).alias("customer_id"),
-        F.lit(True).alias("id_valid"),
-        F.lit(None).cast("variant").alias("features_v"),
+        F.when(F.col("body_valid"), F.col("place")).otherwise(-1).alias("position"),
+        "body_valid",
+        F.when(single, F.col("query_id")).otherwise(batch_id).alias("customer_id"),
+        F.col("item.features").alias("features"),
     )
-    return items.unionByName(bad_bodies)
+    return located.withColumn("id_valid", F.col("customer_id").isNotNull())
 
 
 def _is_finite(x: Column) -> Column:
@@ -152,48 +98,26 @@ def _in_range(name: str, x: Column) -> Column:
     return x >= 0
 
 
-_ITEM_COLUMNS = ("request_id", "endpoint", "position", "body_valid", "customer_id", "id_valid", "features_v")
-
-
 def checked_items(requests: DataFrame) -> DataFrame:
     """Items with the seven inputs as doubles and their error codes.
 
     An input is a JSON number as is, decimal text (trimmed) as its number,
-    NaN and Infinity as such, and NULL otherwise.  Each field is taken out of
-    the item once (``_v_*``), typed once (``_k_*``) and converted once; the
-    rules then read those columns.
+    NaN and Infinity as such, and NULL otherwise.
     """
-    items = request_items(requests)
-    base = [F.col(c) for c in _ITEM_COLUMNS]
-    fields = items.select(
-        *base, *[F.variant_get("features_v", f"$.{n}", "variant").alias(f"_v_{n}") for n in MODEL_INPUTS]
-    )
-    kinds = fields.select(
-        *base,
-        *[F.col(f"_v_{n}") for n in MODEL_INPUTS],
-        *[_type_of(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in MODEL_INPUTS],
-    )
-    values = []
-    for n in MODEL_INPUTS:
-        v, kind = F.col(f"_v_{n}"), F.col(f"_k_{n}")
-        values.append(
-            F.when(kind.isin(*_NUMBER_TYPES, "DECIMAL"), F.try_variant_get(v, "$", "double"))
-            .when(kind == "STRING", F.regexp_substr(strip(F.try_variant_get(v, "$", "string")), F.lit(_DECIMAL_TEXT)).try_cast("double"))
-            .alias(n)
-        )
-    converted = kinds.select(*base, *[F.col(f"_k_{n}") for n in MODEL_INPUTS], *values)
+    number = lambda n: F.regexp_substr(strip(F.col(f"features.{n}")), F.lit(_DECIMAL_TEXT)).try_cast("double")
+    converted = request_items(requests).select("*", *[number(n).alias(n) for n in MODEL_INPUTS])
     body_ok = F.col("body_valid")
-    has_features = body_ok & F.col("features_v").isNotNull()
+    has_features = body_ok & F.col("features").isNotNull()
     codes = [
         F.when(~body_ok, F.lit("body:invalid")),
         F.when(body_ok & ~F.col("id_valid"), F.lit("customer_id:invalid")),
-        F.when(body_ok & F.col("features_v").isNull(), F.lit("features:missing")),
+        F.when(body_ok & F.col("features").isNull(), F.lit("features:missing")),
     ]
     for n in MODEL_INPUTS:
-        kind, x = F.col(f"_k_{n}"), F.col(n)
+        x = F.col(n)
         codes.append(
             F.when(~has_features, F.lit(None))
-            .when(kind.isNull() | (kind == "VOID"), F.lit(f"{n}:missing"))
+            .when(F.col(f"features.{n}").isNull(), F.lit(f"{n}:missing"))
             .when(x.isNull(), F.lit(f"{n}:not_number"))
             .when(~_is_finite(x), F.lit(f"{n}:not_finite"))
             .when(~_in_range(n, x), F.lit(f"{n}:out_of_range"))

@@ -61,10 +61,11 @@ def expected(request_id, endpoint, customer_id, body):
             return [(request_id, -1, customer_id, ["body:invalid"])]
         items = [(customer_id, customer_id is not None, parsed)]
     else:
-        if not isinstance(parsed, list) or not all(isinstance(x, dict) for x in parsed):
+        if not isinstance(parsed, list):
             return [(request_id, -1, None, ["body:invalid"])]
         items = []
         for item in parsed:
+            item = item if isinstance(item, dict) else {}
             if "customer_id" not in item:
                 cid, ok = "unknown", True
             elif isinstance(item["customer_id"], str):
@@ -135,6 +136,17 @@ def _made_up_requests(spark):
         (9, None, "/predict/batch", None, inf_body),
         (10, None, "/predict/batch", None, json.dumps(GOOD)),
         (11, None, "/predict", "24", json.dumps(body(days_since_active=True))),
+        # Text after the value, made to look like the rest of a list or an object around it.
+        (12, None, "/predict", "25", json.dumps(GOOD) + '],"end":1,"z":['),
+        (13, None, "/predict", "26", json.dumps(GOOD) + '},"end":1,"z":{"a":{}'),
+        (14, None, "/predict", "27", json.dumps(GOOD) + "," + json.dumps(GOOD)),
+        (15, None, "/predict/batch", None, json.dumps(batch) + ',"end":1,"z":[]'),
+        (16, None, "/predict/batch", None, json.dumps(batch) + ",[]"),
+        (17, None, "/predict/batch", None, json.dumps(batch) + " x"),
+        # Keys given twice, and elements that are no objects.
+        (18, None, "/predict", "28", json.dumps(GOOD)[:-1] + ', "extra": 1, "extra": {"a": 1, "a": 2}, "tenure_days": -5}'),
+        (19, None, "/predict/batch", None, json.dumps([batch[0], 5, None, "abc", [1], {"customer_id": {"a": 1}, "features": [1]}])),
+        (20, None, "/predict/batch", None, '[{"customer_id": {"a": 1, "a": 2}, "features": ' + json.dumps(GOOD) + "}]"),
     ]
     return spark.createDataFrame(rows, SCORE_REQUESTS_SCHEMA)
 
@@ -160,6 +172,7 @@ def test_first_errors_and_all_or_nothing(spark):
     assert first[8]["position"] == -1 and 7 not in first
     assert R.valid_batch_items(validated).count() == 0
     assert {r["request_id"] for r in R.valid_single_items(validated).collect()} == {1}
+    assert {first[i]["position"] for i in (15, 16, 17)} == {-1} and first[19]["errors"] == ["features:missing"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
