@@ -113,6 +113,19 @@ def predictions(scored: DataFrame, threshold: float = TUNED_THRESHOLD, id_col: s
     )
 
 
+def score_items(model: PipelineModel, items: DataFrame, threshold: float = TUNED_THRESHOLD) -> DataFrame:
+    """Service records of validated items, keeping ``request_id`` and ``position``."""
+    scored = probability(model, items.select("request_id", "position", "customer_id", *MODEL_INPUTS))
+    return scored.select(
+        "request_id",
+        "position",
+        "customer_id",
+        round_half_up("p", 4).alias("churn_prob"),
+        churn_flag("p", threshold).alias("churn_flag"),
+        risk_tier("p").alias("risk_tier"),
+    )
+
+
 def save_model(spark: SparkSession, model: PipelineModel, classes: DataFrame, path: str) -> None:
     """Store the pipeline and the plan encoding under ``path`` (replacing what was there)."""
     model.write().overwrite().save(f"{path}/pipeline")

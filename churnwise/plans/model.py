@@ -2,7 +2,8 @@
 
 The chain for one ``as_of`` writes every artifact under one output folder:
 
-``features_csv/``        the exported feature table (its read-back is the lineage cut)
+``features_csv/``        the exported feature table
+``features/``            the export read back, which the steps below read
 ``quarantine/``          feature rows left out for a NULL label, plan or input
 ``prepared/split=...``   kept rows with their raw inputs, stored by split
 ``splits/split=...``     the same rows with standardized inputs
@@ -26,7 +27,6 @@ from pyspark.sql import functions as F
 from churnwise.config import DEFAULT_AS_OF, DEFAULT_THRESHOLD, MODEL_INPUTS, TEST_SIZE, TUNED_THRESHOLD
 from churnwise.functions.dates import to_date_value
 from churnwise.functions.numeric import round_half_up
-from churnwise.functions.tiers import risk_tier
 from churnwise.operators import metrics as M
 from churnwise.operators import model as ML
 from churnwise.operators import prepare as P
@@ -262,7 +262,9 @@ def churn_model_evaluate(spark: SparkSession, tables_dir: str, as_of=None, out_d
     return evaluate_model(spark, train_model(spark, tables_dir, as_of, out_dir)).summary
 
 
-def churn_model_refresh(spark: SparkSession, tables_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+def churn_model_refresh(
+    spark: SparkSession, tables_dir: str, as_of=None, out_dir: str | None = None, params: dict | None = None
+) -> DataFrame:
     """Run features, preparation, training and evaluation for one as_of; one summary row.
 
     Each stage raises on failure, so the chain stops at the first failing
@@ -270,7 +272,7 @@ def churn_model_refresh(spark: SparkSession, tables_dir: str, as_of=None, out_di
     """
     day = _as_of(as_of)
     out = out_dir or new_work_dir(spark, "churn_model_refresh")
-    run = train_model(spark, tables_dir, day, out)
+    run = train_model(spark, tables_dir, day, out, params)
     evaluation = evaluate_model(spark, run)
     prep = run.preparation
     test_rows = evaluation.test_rows
@@ -360,19 +362,6 @@ def _validated(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/validated")
 
 
-def score_items(model: PipelineModel, items: DataFrame, threshold: float = TUNED_THRESHOLD) -> DataFrame:
-    """Service records of validated items, keeping ``request_id`` and ``position``."""
-    scored = ML.probability(model, items.select("request_id", "position", "customer_id", *MODEL_INPUTS))
-    return scored.select(
-        "request_id",
-        "position",
-        "customer_id",
-        round_half_up("p", 4).alias("churn_prob"),
-        (F.col("p") >= F.lit(float(threshold))).alias("churn_flag"),
-        risk_tier("p").alias("risk_tier"),
-    )
-
-
 def request_batch_scoring(
     spark: SparkSession,
     tables_dir: str,
@@ -385,7 +374,7 @@ def request_batch_scoring(
     out = out_dir or new_work_dir(spark, "request_batch_scoring")
     validated = _validated(spark, tables_dir, out)
     write_json_records(R.batch_first_errors(validated), f"{out}/errors")
-    records = score_items(model, R.valid_batch_items(validated), threshold)
+    records = ML.score_items(model, R.valid_batch_items(validated), threshold)
     write_json_records(records, f"{out}/predictions")
     return spark.read.schema(records.schema).json(f"{out}/predictions")
 
@@ -403,7 +392,7 @@ def single_request_scoring(
     validated = _validated(spark, tables_dir, out)
     singles = validated.where(F.col("endpoint") == F.lit(R.SINGLE_ENDPOINT))
     write_json_records(singles.where(~F.col("valid")).select("request_id", "customer_id", "errors"), f"{out}/rejected")
-    records = score_items(model, R.valid_single_items(validated), threshold).drop("position")
+    records = ML.score_items(model, R.valid_single_items(validated), threshold).drop("position")
     write_json_records(records, f"{out}/predictions")
     return spark.read.schema(records.schema).json(f"{out}/predictions")
 

@@ -164,16 +164,7 @@ def request_stream_scoring(
     def handle(batch: DataFrame, batch_id: int) -> None:
         validated = R.validated_items(batch).persist()
         accepted = R.valid_single_items(validated).unionByName(R.valid_batch_items(validated))
-        scored = ML.probability(model, accepted.select("request_id", "position", "customer_id", *ML.MODEL_INPUTS))
-        records = scored.select(
-            "request_id",
-            "position",
-            "customer_id",
-            ML.round_half_up("p", 4).alias("churn_prob"),
-            ML.churn_flag("p", threshold).alias("churn_flag"),
-            ML.risk_tier("p").alias("risk_tier"),
-        )
-        _write_batch(records, f"{out_dir}/predictions", batch_id)
+        _write_batch(ML.score_items(model, accepted, threshold), f"{out_dir}/predictions", batch_id)
         bad = validated.where(~F.col("valid"))
         first = bad.groupBy("request_id", "endpoint").agg(
             F.min_by(F.struct("position", "customer_id", "errors"), F.col("position")).alias("f")

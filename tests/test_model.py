@@ -84,6 +84,6 @@ def test_table_and_request_routes_agree(spark, run):
          for i, r in enumerate(rows)],
         SCORE_REQUESTS_SCHEMA,
     )
-    routed = jobs.score_items(run.model, R.valid_single_items(R.validated_items(requests))).collect()
+    routed = ML.score_items(run.model, R.valid_single_items(R.validated_items(requests))).collect()
     key = lambda r: (r["customer_id"], r["churn_prob"], r["churn_flag"], r["risk_tier"])
     assert sorted(map(key, direct)) == sorted(map(key, routed))
