@@ -5,20 +5,21 @@ follow the one before it, and every string has one such sequence.  Whether a tok
 may follow another is worked out from the merges when a text first needs it: the
 full table of pairs would have billions of entries for tens of thousands of tokens.
 
-A word is read symbol by symbol.  Each place knows the last token of the word up to
-there and where that token begins, so the tokens are read off backwards from the end.
-A token begins no further back than the longest token is long, so time and memory
-grow with the length of a word and not with its square.
+A word is read symbol by symbol through the automaton of all tokens, whose table of
+transitions gives the tokens that end at each place.  The one that may follow the last
+token before it is kept, with where it begins, so the tokens are read off backwards from
+the end.  Time and memory grow with the length of a word and not with its square.
 Decoding emits the labels of the tokens.
 """
 
 from __future__ import annotations
 
 import json
+import struct
 import unicodedata
-from array import array
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,12 +30,24 @@ from pyspark.sql import functions as F
 from churnwise.llm.pieces import PieceCache, laid_out, text_chunks
 
 
+_END = "\0"
+_IDS_AT_ONCE = 500_000
+
+
 class MergeAutomaton:
     """Encoder of words by a BPE vocabulary and its merges, in order."""
 
-    def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], word_end: str = "", most_pairs: int = 1_000_000):
-        self.vocab, self.word_end, self.most_pairs = vocab, word_end, most_pairs
-        self.longest = max(map(len, vocab), default=0)
+    def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], word_end: str = "", most_pairs: int = 300_000):
+        self.most_pairs = most_pairs
+        # Tokens by their symbols, with their length; an end mark stands for the end of a word.
+        self.tokens = ahocorasick.Automaton()
+        for text, token in vocab.items():
+            closes = bool(word_end) and text.endswith(word_end)
+            symbols = text.removesuffix(word_end) if closes else text
+            if symbols:
+                self.tokens.add_word(symbols + _END * closes, (token, len(symbols), closes))
+        self.tokens.make_automaton()
+        self.closing = bool(word_end)
         self.never = len(merges)
         # By token: the merge that made it and its two parts; symbols were there from the start.
         self.born = dict.fromkeys(vocab.values(), -1)
@@ -78,22 +91,20 @@ class MergeAutomaton:
 
     def encode_word(self, word: str) -> list[int]:
         """Tokens of a word of known symbols."""
-        vocab, follows, size = self.vocab, self.follows, len(word)
+        size, joined, follows = len(word), self.joined, self.follows
         # By place: the last token of the word up to there, and where it begins.
-        last, begin = array("q", [-1]), array("q", [0])
-        for end in range(1, size + 1):
-            tail = self.word_end if end == size else ""
-            # Only one token fits.
-            for start in range(max(0, end - self.longest), end):
-                token = vocab.get(word[start:end] + tail)
-                if token is not None and (not start or follows(last[start], token)):
-                    break
-            else:
-                raise ValueError(f"no token ends at symbol {end} of {word[:100]!r}")
-            last.append(token)
-            begin.append(start)
+        last, begin = [-1] * (size + 1), [0] * (size + 1)
+        for end, (token, length, closes) in self.tokens.iter(word + _END * self.closing):
+            end += not closes
+            # Only one token fits, and the last one closes the word.
+            if last[end] < 0 and (closes or end < size or not self.closing):
+                start = end - length
+                if not start or (joined[pair] if (pair := (last[start], token)) in joined else follows(*pair)):
+                    last[end], begin[end] = token, start
         ids = []
         while size:
+            if last[size] < 0:
+                raise ValueError(f"no token ends at symbol {size} of {word[:100]!r}")
             ids.append(last[size])
             size = begin[size]
         return ids[::-1]
@@ -109,6 +120,19 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in own else chr(next(others)) for b in range(256)]
 
 
+_SYMBOLS = dict(enumerate(byte_symbols()))
+
+
+def lower_case(text: str) -> str:
+    """A text as lower-casing tokenizers see it: composed, and letter by letter, so that a capital sigma has one form."""
+    return text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+
+
+def as_symbols(word: str) -> str:
+    """The bytes of a word, each as its printable character."""
+    return word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(_SYMBOLS)
+
+
 class WordTokenizer:
     """Encoder of a lower-casing, byte-level BPE tokenizer file whose words never contain white space."""
 
@@ -120,8 +144,6 @@ class WordTokenizer:
         self.words = regex.compile(split["pattern"]["Regex"])
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.symbols = dict(enumerate(byte_symbols()))
-        self.labels = {i: token for token, i in model["vocab"].items()} | {i: c for c, i in self.special.items()}
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
@@ -131,13 +153,10 @@ class WordTokenizer:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
-            # Letter by letter, a capital sigma has one lower-case form.
-            plain = part.lower() if part.isascii() else unicodedata.normalize("NFC", part).replace("\u03a3", "\u03c3").lower()
-            for word in self.words.findall(plain):
-                if not (word.isascii() and word.isprintable()):
-                    word = word.encode().decode("latin-1").translate(self.symbols)
-                ids += self.automaton.encode_word(word)
-        return np.array(ids, "<u4").tobytes()
+            plain = lower_case(part)
+            for word in [plain] if plain.isalpha() else self.words.findall(plain):
+                ids += self.automaton.encode_word(as_symbols(word))
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 _tokenizers: dict[str, tuple[WordTokenizer, PieceCache]] = {}
@@ -147,7 +166,7 @@ def _tokenizer(tokenizer_json: str) -> tuple[WordTokenizer, PieceCache]:
     """This Python worker's automaton, with what it has encoded so far."""
     if tokenizer_json not in _tokenizers:
         tokenizer = WordTokenizer(tokenizer_json)
-        _tokenizers[tokenizer_json] = tokenizer, PieceCache(tokenizer.encode, most=300_000)
+        _tokenizers[tokenizer_json] = tokenizer, PieceCache(tokenizer.encode, most_bytes=60_000_000)
     return _tokenizers[tokenizer_json]
 
 
@@ -174,17 +193,30 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encoded, "doc_id long, ids binary")
 
 
+def _labels(tokenizer_json: str) -> pa.Array:
+    """The text of every id; ids without a token have none."""
+    file = json.loads(tokenizer_json)
+    labels = {i: token for token, i in file["model"]["vocab"].items()} | {t["id"]: t["content"] for t in file["added_tokens"]}
+    return pa.array([labels.get(i) for i in range(max(labels) + 1)], pa.large_string())
+
+
 def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """Adds ``decoded``: the labels of the ids, joined by spaces, as a tokenizer without a decoder gives them."""
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, _ = _tokenizer(tokenizer_json)
-        labels = pa.array([tokenizer.labels.get(i) for i in range(max(tokenizer.labels) + 1)], pa.large_string())
+        labels = _labels(tokenizer_json)
         for batch in batches:
-            ids = np.frombuffer(b"".join(batch.column(1).to_pylist()), "<u4")
-            offsets = np.concatenate([[0], np.cumsum(pc.binary_length(batch.column(1)).to_numpy()) // 4])
-            lists = pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), labels.take(pa.array(ids)))
-            texts = pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "decoded"])
+            ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy()) // 4
+            first = 0
+            while first < len(batch):
+                done = ends[first - 1] if first else 0
+                stop = max(first + 1, int(np.searchsorted(ends, done + _IDS_AT_ONCE, side="right")))
+                part = batch.slice(first, stop - first)
+                ids = np.frombuffer(b"".join(part.column(1).to_pylist()), "<u4")
+                offsets = np.concatenate([[0], ends[first:stop] - done])
+                lists = pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), labels.take(pa.array(ids)))
+                texts = pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], ["doc_id", "ids", "decoded"])
+                first = stop
 
     return encoded.select("doc_id", "ids").mapInArrow(labelled, "doc_id long, ids binary, decoded string")

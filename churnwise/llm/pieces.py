@@ -3,7 +3,7 @@
 Natural text repeats its words.  A batch of texts is cut at spaces and line
 breaks, equal pieces are found in Arrow, each distinct piece is encoded once and
 the results are laid out in the order of the text.  Encoded pieces are kept for
-the following batches of a Python worker, up to a fixed number.
+the following batches of a Python worker, up to a fixed size.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 # Stands for a line break while a text is cut at spaces.
 _BREAK = "\x01"
-_TEXT_BYTES_AT_ONCE = 6_000_000
+_TEXT_BYTES_AT_ONCE = 3_000_000
 
 
 def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
@@ -31,21 +31,26 @@ def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
         start = stop
 
 
+# What an entry takes beside its text and its result.
+_ENTRY_BYTES = 200
+
+
 class PieceCache:
-    """Encoded pieces by their text; emptied when it holds ``most`` of them."""
+    """Encoded pieces by their text; emptied when they take more than about ``most_bytes``."""
 
-    def __init__(self, encode: Callable[[str], object], most: int = 500_000):
-        self.encode, self.most, self.known = encode, most, {}
+    def __init__(self, encode: Callable[[str], bytes], most_bytes: int = 100_000_000):
+        self.encode, self.most_bytes, self.known, self.bytes = encode, most_bytes, {}, 0
 
-    def all(self, pieces: list[str]) -> list:
-        if len(self.known) + len(pieces) > self.most:
-            self.known = {}
-        known, encode, out = self.known, self.encode, []
-        for piece in pieces:
-            found = known.get(piece)
+    def all(self, pieces: list[str]) -> list[bytes]:
+        if self.bytes > self.most_bytes:
+            self.known, self.bytes = {}, 0
+        known, encode = self.known, self.encode
+        out = [known.get(piece) for piece in pieces]
+        for i, found in enumerate(out):
             if found is None:
-                found = known[piece] = encode(piece)
-            out.append(found)
+                piece = pieces[i]
+                out[i] = known[piece] = found = encode(piece)
+                self.bytes += _ENTRY_BYTES + len(piece) + len(found)
         return out
 
 
