@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import bpe, id_files, language_model, mixing, secrets, simhash, toxicity, url_filter, vectors, weighted_sets
+from churnwise.llm import bpe, id_files, language_model, mixing, packing, secrets, simhash, toxicity, url_filter, vectors, weighted_sets, whitening
 from churnwise.llm.stored import store
 from churnwise.session import new_work_dir
 
@@ -155,3 +155,15 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by its url."""
     return url_filter.judge_urls(_table(spark, tables_dir, "pages"), SITE_RULES)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens: where each piece of a document lies, and its checksum."""
+    pieces = packing.cut_documents(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=0)
+    placed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"))
