@@ -83,12 +83,13 @@ def mixture(
     block_words: int = 1024,
     seed: int = 7,
 ) -> tuple[DataFrame, DataFrame]:
-    """The mix of a table with a unique long ``key``, ``source`` and ``size`` in words.
+    """The mix of a table with a unique long ``key``, ``source``, ``size`` in words and a long ``mark``.
 
     Returns the pieces of the mix (``slot``, ``source_no``, ``key``, ``first_word``, ``words``: a slot
     holds these words of these documents, read in the order of ``place``) and the sources' targets.
     Each source's pieces add up to its target, rounded.  Documents without words take no part;
-    null is a source like any other; an empty table gives an empty mix.  Equal input gives an equal mix.
+    null is a source like any other; an empty table gives an empty mix.  Documents are shuffled by their
+    ``mark``, such as a hash of what they hold, so equal documents give an equal mix whatever their keys.
     """
     spark = sized.sparkSession
     sources, _ = store(source_targets(sized, weights, most_repeats), "sources")
@@ -119,11 +120,10 @@ def mixture(
     placed = (
         sized.where("size > 0")
         .join(sources.drop("rows", "low", "high"), sized.source.eqNullSafe(sources.source))
-        .select("key", "size", "source_no", "source_size", F.round("target").cast("long").alias("target"))
-        .withColumn("mixed", F.xxhash64("key", F.lit(seed)))
+        .select("key", "size", "source_no", "source_size", F.round("target").cast("long").alias("target"), F.xxhash64("mark", F.lit(seed)).alias("mixed"))
         .withColumn("bucket", F.pmod("mixed", F.lit(max(1, math.isqrt(rows)))))
     )
-    placed = _running(placed, "source_no", "bucket", ["mixed", "key"], F.col("size"), "start")
+    placed = _running(placed, "source_no", "bucket", ["mixed", "size", "key"], F.col("size"), "start")
     rounds = F.ceil(F.col("target") / F.col("source_size"))
     pieces = (
         placed.where("target > 0")

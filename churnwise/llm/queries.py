@@ -56,18 +56,19 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document a weighted mix of all sources takes."""
+    """How many words of each document a weighted mix of all sources takes, and the first ``slot`` of the mix that holds some."""
     docs = _table(spark, tables_dir, "documents")
-    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    mark = F.xxhash64("doc_id", "source", "text").alias("mark")
+    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), mark)
     # Written once, so that the key stays with its row.
     sized, _ = store(sized.withColumn("key", F.monotonically_increasing_id()), "sized-documents")
     pieces, sources = mixing.mixture(sized)
-    taken = pieces.groupBy("key").agg(F.sum("words").alias("taken"))
+    taken = pieces.groupBy("key").agg(F.sum("words").alias("taken"), F.min("slot").alias("slot"))
     targets = sources.select("source", "source_size", "target")
     return (
         sized.join(taken, "key", "left")
         .join(targets, sized.source.eqNullSafe(targets.source))
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "slot")
     )
 
 

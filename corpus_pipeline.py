@@ -35,12 +35,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as a weighted mix of all sources begins them: not at all, or up to three times."""
-    rows, _ = store(docs.select(*COLUMNS).withColumn("key", F.monotonically_increasing_id()), "mixed-documents")
-    pieces, _ = mixing.mixture(rows.select("key", "source", mixing.word_count(F.col("text")).alias("size")))
-    begun = pieces.where("first_word = 0").groupBy("key").count()
-    times = F.sequence(F.lit(1), F.col("count").cast("int"))
-    return rows.join(begun, "key").withColumn("time", F.explode(times)).select(*COLUMNS)
+    """Documents as often as a weighted mix of all sources begins them (up to three times, or never), in the order of the mix."""
+    rows, _ = store(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("key")), "mixed-documents")
+    mark = F.xxhash64(*COLUMNS).alias("mark")
+    pieces, _ = mixing.mixture(rows.select("key", "source", mixing.word_count(F.col("text")).alias("size"), mark))
+    begun = pieces.where("first_word = 0").select("key", "slot", "place")
+    mixed = rows.join(begun, "key").repartitionByRange("slot", "place").sortWithinPartitions("slot", "place")
+    return mixed.select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

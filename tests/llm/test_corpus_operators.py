@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from churnwise.llm import bpe, id_files, language_model, mixing, secrets, simhash, simple8b, toxicity, url_filter, vectors, weighted_sets
+from churnwise.llm import bpe, id_files, language_model, mixing, queries, secrets, simhash, simple8b, toxicity, url_filter, vectors, weighted_sets
 from churnwise.llm.components import connected_components
 
 DOCS = "doc_id long, text string, source string, label string"
@@ -122,7 +122,7 @@ def test_secrets_are_found_linked_and_masked(spark):
 
 def test_mixture_meets_targets_without_repeating_a_document_too_often(spark):
     rows = [(i, "big" if i % 2 else ("small", None, "tiny")[i // 2 % 3 if i < 30 else 0], 1 + i % 50) for i in range(400)] + [(999, "big", 0)]
-    sized = spark.createDataFrame(rows, "key long, source string, size long")
+    sized = spark.createDataFrame(rows, "key long, source string, size long").withColumn("mark", F.col("key"))
     pieces, sources = mixing.mixture(sized, block_words=16)
     taken = {r.key: r.n for r in pieces.groupBy("key").agg(F.sum("words").alias("n")).collect()}
     assert all(taken.get(key, 0) <= 3 * size for key, _, size in rows)
@@ -135,6 +135,37 @@ def test_mixture_meets_targets_without_repeating_a_document_too_often(spark):
     assert mixing.mixture(sized.limit(0))[0].count() == 0
 
 
+def test_mixture_does_not_depend_on_how_files_are_split(spark, work_dir):
+    docs = _docs(spark).union(spark.range(2000).selectExpr("id + 100", "repeat(concat(id, ' '), 1 + id % 90)", "concat('s', id % 4)", "'x'"))
+    docs.repartition(4).write.option("parquet.block.size", 20_000).parquet(f"{work_dir}/documents.parquet")
+    found = []
+    for size in (10_000_000, 20_000):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            found.append(sorted(map(str, queries.source_mix(spark, work_dir).collect())))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0] == found[1] and len(found[0]) == 2012
+
+
+def test_source_targets_match_plain_resharing(spark):
+    # Sizes by source; weights 1, 2, 3 in turn and at most three times a source's size.
+    sizes = {"a": 1000, "b": 10, "c": 40, "d": 3000, "e": 5, None: 100}
+    sized = spark.createDataFrame([(k, n) for k, n in sizes.items()], "source string, size long")
+    weight = {k: (1, 2, 3)[i % 3] for i, k in enumerate(sizes)}
+    target, rest, open_sources = {}, float(sum(sizes.values())), set(sizes)
+    while open_sources:
+        rate = rest / sum(weight[k] for k in open_sources)
+        full = {k for k in open_sources if rate * weight[k] > 3 * sizes[k]}
+        if not full:
+            target |= {k: rate * weight[k] for k in open_sources}
+            break
+        target |= {k: 3.0 * sizes[k] for k in full}
+        rest -= sum(3 * sizes[k] for k in full)
+        open_sources -= full
+    assert {r.source: r.target for r in mixing.source_targets(sized).collect()} == pytest.approx(target)
+
+
 def test_toxicity_learns_words_and_leaves_clean_texts(spark):
     rng = np.random.default_rng(5)
     text = lambda toxic: " ".join([*rng.choice(WORDS, 40), *(["nastyword"] * toxic)])
