@@ -11,6 +11,7 @@ partitions and are packed again, until they fit one partition or no sequence is
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 from functools import reduce
 
@@ -46,9 +47,12 @@ def _word_cache(tokenizer_json: str) -> PieceCache:
                 return whole(piece)
             # A word of letters is what the vocabulary's merges work on, and a mark behind it a token of its own.
             known = cache.known.get(word) if mark else None
-            return (known or np.array([t.id for t in tokenizer.model.tokenize(as_symbols(plain))], "<u4").tobytes()) + mark
+            if known is None:
+                ids = [t.id for t in tokenizer.model.tokenize(as_symbols(plain))]
+                known = struct.pack(f"<{len(ids)}I", *ids)
+            return known + mark
 
-        cache = _caches[tokenizer_json] = PieceCache(encode, most_bytes=60_000_000)
+        cache = _caches[tokenizer_json] = PieceCache(encode, most_bytes=150_000_000)
     return _caches[tokenizer_json]
 
 
