@@ -166,7 +166,7 @@ def _tokenizer(tokenizer_json: str) -> tuple[WordTokenizer, PieceCache]:
     """This Python worker's automaton, with what it has encoded so far."""
     if tokenizer_json not in _tokenizers:
         tokenizer = WordTokenizer(tokenizer_json)
-        _tokenizers[tokenizer_json] = tokenizer, PieceCache(tokenizer.encode, most_bytes=60_000_000)
+        _tokenizers[tokenizer_json] = tokenizer, PieceCache(tokenizer.encode, most_bytes=40_000_000)
     return _tokenizers[tokenizer_json]
 
 

@@ -20,15 +20,18 @@ _TEXT_BYTES_AT_ONCE = 3_000_000
 
 
 def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Slices of a string column of about equal size in bytes, nulls as empty texts."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    """Slices of a string column of about equal size in bytes, nulls as empty texts.
+
+    Only one slice is copied at a time, and memory freed on the way goes back to the machine.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(texts):
         done = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, done + _TEXT_BYTES_AT_ONCE, side="right")))
-        yield texts.slice(start, stop - start)
+        yield pc.fill_null(texts.slice(start, stop - start).cast(pa.large_string()), "")
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 # What an entry takes beside its text and its result.
@@ -96,6 +99,11 @@ def laid_out(encoded: list[bytes], places: np.ndarray, counts: np.ndarray, kind:
     starts = np.cumsum(lengths) - lengths
     taken = lengths[places]
     ends = np.cumsum(taken)
-    ids = pool[np.repeat(starts[places] - (ends - taken), taken) + np.arange(ends[-1] if len(ends) else 0)]
+    total = int(ends[-1]) if len(ends) else 0
+    # Half the width does for all but giant texts.
+    kind = np.int32 if max(total, len(pool)) < 1 << 31 else np.int64
+    at = np.repeat((starts[places] - (ends - taken)).astype(kind), taken)
+    at += np.arange(total, dtype=kind)
+    ids = pool[at]
     text_ends = np.concatenate([[0], ends])[np.cumsum(counts)]
     return ids, np.diff(text_ends, prepend=0)
