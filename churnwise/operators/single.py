@@ -1,4 +1,4 @@
-"""Attaching one-row summaries (totals, counts) to other tables without a cross join."""
+"""Attaching one-row summaries (totals, counts) to other tables."""
 
 from __future__ import annotations
 

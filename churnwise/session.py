@@ -48,8 +48,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/churnwise/{name}/{uuid.uuid4().hex}"
-
-
-def stable_work_dir(spark: SparkSession, name: str, key: str) -> str:
-    """A folder under the shared root that is the same for the same ``key``."""
-    return f"{shared_root(spark)}/churnwise/{name}/{key}"
