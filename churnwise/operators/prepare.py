@@ -34,13 +34,20 @@ def impute_constants(features: DataFrame) -> DataFrame:
     return features.select(*cols)
 
 
-def plan_classes(features: DataFrame) -> DataFrame:
+def plan_classes(features: DataFrame, kept: Column | None = None) -> DataFrame:
     """The plan encoding: each distinct non-NULL plan_type as stored, its code
     (0-based position in code-point order) and the rows carrying it.
 
+    With ``kept``, plans that no kept row carries have no code; ``rows`` counts all rows all the same.
     The window runs over the distinct plan names only, a handful of rows.
     """
-    counts = features.where(F.col("plan_type").isNotNull()).groupBy("plan_type").agg(F.count(F.lit(1)).alias("rows"))
+    known = F.lit(True) if kept is None else kept
+    counts = (
+        features.where(F.col("plan_type").isNotNull())
+        .groupBy("plan_type")
+        .agg(F.count(F.lit(1)).alias("rows"), F.max(known).alias("known"))
+        .where("known")
+    )
     order = Window.orderBy(F.col("plan_type"))
     return counts.select(
         (F.row_number().over(order) - 1).cast("int").alias("plan_encoded"),

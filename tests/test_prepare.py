@@ -87,3 +87,9 @@ def test_quota_laws(class_counts):
         share = -(-n // 5) * count / n
         assert math.floor(share) <= quotas[label] <= math.floor(share) + 1
         assert quotas[label] <= count
+
+
+def test_plans_without_a_kept_row_have_no_code(spark):
+    rows = spark.createDataFrame([("pro", True), ("pro", False), ("Pro", False), ("free", True), (None, True)], "plan_type string, ok boolean")
+    found = sorted(map(tuple, P.plan_classes(rows, F.col("ok")).collect()))
+    assert found == [(0, "free", 1), (1, "pro", 2)]
