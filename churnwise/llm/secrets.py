@@ -37,7 +37,11 @@ _ACCOUNT = re.compile(
     r"""(?:user(?:name)?|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", re.ASCII | re.IGNORECASE
 )
 _KEY = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[a-z+/_=-]*[A-Z0-9])(?=[A-Z0-9+/_=-]*[a-z])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}")
-_ENDPOINT = re.compile(r"""[a-z][a-z0-9+]*://[^\s"'<>]+|\b\d{1,3}(?:\.\d{1,3}){3}(?::\d{1,5})?\b""", re.ASCII)
+# The end of a url's scheme, or an address in numbers.
+_ENDPOINT = re.compile(r"""(?<=[a-z0-9+])://(?=[^\s"'<>])|\b\d{1,3}(?:\.\d{1,3}){3}(?::\d{1,5})?\b""", re.ASCII)
+_URL_REST = re.compile(r"""[^\s"'<>]+""", re.ASCII)
+_NO_SCHEME_START = "0123456789+"
+_SCHEME = "abcdefghijklmnopqrstuvwxyz" + _NO_SCHEME_START
 _LEAST_SECRET = 12
 
 Span = tuple[int, int, int]  # start, place in KINDS, end
@@ -60,6 +64,23 @@ def _near(parts: list[Span], others: list[Span], scope_chars: int) -> list[Span]
     return found
 
 
+def _endpoints(text: str) -> list[Span]:
+    """Urls and numeric addresses; a scheme is read backwards from its end, so long words take no longer than others."""
+    spans, done = [], 0
+    while found := _ENDPOINT.search(text, done):
+        start, end = found.span()
+        if text[start] == ":":
+            before = text[done:start]
+            scheme = before[len(before.rstrip(_SCHEME)) :].lstrip(_NO_SCHEME_START)
+            if not scheme:
+                done = end
+                continue
+            start, end = start - len(scheme), _URL_REST.match(text, end).end()
+        spans.append((start, KINDS.index("endpoint"), end))
+        done = end
+    return spans
+
+
 def secret_spans(text: str | None, scope_chars: int = 200) -> list[Span]:
     """All spans of a text, sorted by start and kind; positions count code points, ends are exclusive."""
     text = text or ""
@@ -79,7 +100,7 @@ def secret_spans(text: str | None, scope_chars: int = 200) -> list[Span]:
         secrets = sorted(assign + hexes + keys)
         accounts = _near(accounts, secrets, scope_chars)
         identifiers = sorted(access + accounts)
-        endpoints = [(m.start(), 5, m.end()) for m in _ENDPOINT.finditer(text)] if secrets and identifiers else []
+        endpoints = _endpoints(text) if secrets and identifiers else []
         endpoints = _near(_near(endpoints, identifiers, scope_chars), secrets, scope_chars)
         spans += keys + accounts + endpoints
     return sorted(spans)

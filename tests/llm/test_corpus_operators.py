@@ -114,6 +114,10 @@ def test_secrets_are_found_linked_and_masked(spark):
     assert secrets.secret_spans(f"{key} at https://store.example.com/x, user: someone") != []
     for clean in (f"only {key}", "see https://store.example.com/x", "user: someone", "token: short", None, "", "a" * 9 + "g"):
         assert secrets.secret_spans(clean) == [], clean
+    # Long words take time in proportion to their length, and an address behind them is still found.
+    for word in ("z" * 1_000_000, "9://" * 250_000):
+        long = secrets.secret_spans(f"{access} password=abcdef123456 {word} s3://bucket", scope_chars=2_000_000)
+        assert (len(long), secrets.KINDS[long[-1][1]]) == (3, "endpoint"), word[:9]
     docs = spark.createDataFrame([(1, text, 9), (1, None, 9), (2, "clean", 5)], "doc_id long, text string, n_chars long")
     masked = {r.text: r.n_chars for r in secrets.redact_secrets(docs).collect()}
     assert masked == {"é [secret]' and [secret] with [secret] at [secret]": 50, None: None, "clean": 5}
