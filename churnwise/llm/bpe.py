@@ -31,7 +31,8 @@ from churnwise.llm.pieces import PieceCache, laid_out, text_chunks
 
 
 _END = "\0"
-_IDS_AT_ONCE = 500_000
+# What a worker handles at once, so that its memory stays small beside that of Spark.
+_TEXT_BYTES_AT_ONCE, _IDS_AT_ONCE = 1_000_000, 250_000
 
 
 class MergeAutomaton:
@@ -166,7 +167,7 @@ def _tokenizer(tokenizer_json: str) -> tuple[WordTokenizer, PieceCache]:
     """This Python worker's automaton, with what it has encoded so far."""
     if tokenizer_json not in _tokenizers:
         tokenizer = WordTokenizer(tokenizer_json)
-        _tokenizers[tokenizer_json] = tokenizer, PieceCache(tokenizer.encode, most_bytes=40_000_000)
+        _tokenizers[tokenizer_json] = tokenizer, PieceCache(tokenizer.encode, most_bytes=24_000_000)
     return _tokenizers[tokenizer_json]
 
 
@@ -181,7 +182,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         _, cache = _tokenizer(tokenizer_json)
         for batch in batches:
             first = 0
-            for texts in text_chunks(batch.column(1)):
+            for texts in text_chunks(batch.column(1), _TEXT_BYTES_AT_ONCE):
                 lists = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
                 coded = pc.list_flatten(lists).dictionary_encode()
                 ids, lengths = laid_out(cache.all(coded.dictionary.to_pylist()), coded.indices.to_numpy(), np.diff(lists.offsets.to_numpy()))

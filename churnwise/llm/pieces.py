@@ -16,11 +16,10 @@ import pyarrow.compute as pc
 
 # Stands for a line break while a text is cut at spaces.
 _BREAK = "\x01"
-_TEXT_BYTES_AT_ONCE = 3_000_000
 
 
-def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Slices of a string column of about equal size in bytes, nulls as empty texts.
+def text_chunks(texts: pa.Array, most_bytes: int = 3_000_000) -> Iterator[pa.Array]:
+    """Slices of a string column of up to ``most_bytes`` or one text, nulls as empty texts.
 
     Only one slice is copied at a time, and memory freed on the way goes back to the machine.
     """
@@ -28,7 +27,7 @@ def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
     start = 0
     while start < len(texts):
         done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + _TEXT_BYTES_AT_ONCE, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, done + most_bytes, side="right")))
         yield pc.fill_null(texts.slice(start, stop - start).cast(pa.large_string()), "")
         start = stop
     pa.default_memory_pool().release_unused()
