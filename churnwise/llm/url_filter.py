@@ -15,6 +15,7 @@ third of all pages costs no more than its distinct paths.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,16 +50,26 @@ def longest_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
-def path_templates(paths: DataFrame, levels: int = 4, most_children: int = 20, rare: float = 0.1) -> DataFrame:
+# Levels of the tree that one job works out; paths that end among them take no part in the next.
+_LEVELS_AT_ONCE = 4
+
+
+def path_templates(paths: DataFrame, most_children: int = 20, rare: float = 0.1) -> DataFrame:
     """Adds ``template`` to distinct ``host`` and ``path`` with their number of ``pages``.
 
     A place in the tree is variable if it has over ``most_children`` different segments or if each
-    of several segments holds under the share ``rare`` of its pages; digits always are.  What lies deeper
-    than ``levels`` segments is one wildcard.
+    of several segments holds under the share ``rare`` of its pages; digits always are.  The tree is as
+    deep as the deepest path.
     """
     parts = F.split(F.regexp_replace("path", r"^/|/$", ""), "/")
     tree = paths.withColumn("parts", parts).withColumn("template", F.lit(""))
-    for level in range(levels):
+    ended = []
+    deepest = tree.agg(F.max(F.size("parts"))).first()[0] or 0
+    for level in range(deepest):
+        if level and level % _LEVELS_AT_ONCE == 0:
+            tree, _ = store(tree, "path-tree")
+            ended.append(tree.where(F.size("parts") < level))
+            tree = tree.where(F.size("parts") >= level)
         segment = F.regexp_replace(F.coalesce(F.get("parts", F.lit(level)), F.lit("")), "[0-9]+", "#")
         tree = tree.withColumn("segment", segment)
         children = tree.groupBy("host", "template", "segment").agg(F.sum("pages").alias("pages"))
@@ -73,8 +84,7 @@ def path_templates(paths: DataFrame, levels: int = 4, most_children: int = 20, r
             ),
         )
         tree = tree.drop("variable", "segment")
-    deeper = F.when(F.size("parts") > levels, F.lit("/**")).otherwise(F.lit(""))
-    return tree.withColumn("template", F.concat("template", deeper)).drop("parts")
+    return reduce(DataFrame.unionByName, ended, tree).drop("parts")
 
 
 def judge_urls(

@@ -299,3 +299,12 @@ def test_urls_follow_the_longest_rule_then_their_template(spark):
     assert got[5][:3] == ("z.net", "", None) and got[6][2:] == (None, "block") and len(got) == len(urls)
 
 
+def test_urls_are_told_apart_at_any_depth(spark):
+    for deep in ("/s/t/u/v", "/a/b/c/d/e/f/g/h/i"):
+        rules = [url_filter.Rule(f"com{deep}/bad/", False), url_filter.Rule(f"com{deep}/good/", True)]
+        urls = [f"http://h{i}.com{deep}/{part}/{i}" for i in range(30) for part in ("bad", "good")]
+        urls += [f"http://n.net{deep}/bad/7", f"http://n.net{deep}/good/7", "http://n.net/s"]
+        pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+        got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules).collect()}
+        assert len(got) == len(urls) and (got[60], got[61]) == ("block", "allow"), deep
+    assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
