@@ -4,6 +4,7 @@ import itertools
 import os
 import tracemalloc
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -288,6 +289,40 @@ def test_language_model_matches_plain_counts(spark):
     assert {r.train_tokens for r in rows} == {size} and all(r.score < 0 for r in rows)
 
 
+def _chained_score(text, training, strengths=(1000.0, 20.0), discount=0.6):
+    """Log10 probability of ``text``, read word by word: each memory falls back on the next shorter one."""
+    words = lambda t: ["<", *(t or "").lower().split(), ">"]
+    seen, left = Counter(), Counter()
+    for own in map(words, training):
+        for i in range(1, len(own)):
+            for memory in (own[i:i], own[i - 1 : i], own[i - 2 : i] if i > 1 else None):
+                if memory is not None:
+                    seen[(*memory, own[i])] += 1
+                    left[tuple(memory)] += 1
+    known = sum(len(k) == 1 for k in seen)
+    own, total = words(text), 0.0
+    for i in range(1, len(own)):
+        once = seen[(own[i],)]
+        weight = ((once - discount) if once else discount * known) / left[()]
+        for length, strength in enumerate(strengths, 1):
+            if length <= i:
+                memory = tuple(own[i - length : i])
+                weight = (seen[(*memory, own[i])] + strength * weight) / (left[memory] + strength)
+        total += np.log10(weight)
+    return total
+
+
+@pytest.mark.parametrize("block_bytes", [150, 10**6])
+def test_language_model_follows_chains_of_shorter_memories(spark, block_bytes):
+    texts = ["the cat sat on the mat", "The cat sat", "a cat sat on a dog", None, "", "the", "on the mat the cat sat", "on the mat", "zzz the cat yyy sat"]
+    texts += ["the cat sat on the mat"] * 5
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = language_model.score_texts(docs, F.col("doc_id") % 3 != 2, block_bytes=block_bytes).collect()
+    training = [t for i, t in enumerate(texts) if i % 3 != 2]
+    assert {r.doc_id: round(r.score, 9) for r in got} == {i: round(_chained_score(t, training), 9) for i, t in enumerate(texts)}
+    assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
 def test_urls_follow_the_longest_rule_then_their_template(spark):
     rules = [url_filter.Rule("org/", True), url_filter.Rule("a.org/x/", False), url_filter.Rule("com/bad/", False)]
     urls = ["http://A.org/x/1?q", "http://b.a.org/x/2#f", "http://ba.org/x/3", "no url", None, "ftp://z.net", "http://n.net/bad/7"]
