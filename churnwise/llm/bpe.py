@@ -27,6 +27,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.batches import in_small_batches
 from churnwise.llm.pieces import PieceCache, laid_out, text_chunks
 
 
@@ -179,7 +180,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, cache = _tokenizer(tokenizer_json)
+        tokenizer, cache = _tokenizer(tokenizer_json)
         for batch in batches:
             first = 0
             for texts in text_chunks(batch.column(1), _TEXT_BYTES_AT_ONCE):
@@ -190,8 +191,11 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
                 packed = pa.array([data[e - 4 * n : e] for n, e in zip(lengths.tolist(), ends.tolist(), strict=True)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), packed], ["doc_id", "ids"])
                 first += len(texts)
+        # The worker outlives its task and may do other work next.
+        cache.clear()
+        tokenizer.automaton.joined.clear()
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encoded, "doc_id long, ids binary")
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(encoded, "doc_id long, ids binary")
 
 
 def _labels(tokenizer_json: str) -> pa.Array:
@@ -220,4 +224,4 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], ["doc_id", "ids", "decoded"])
                 first = stop
 
-    return encoded.select("doc_id", "ids").mapInArrow(labelled, "doc_id long, ids binary, decoded string")
+    return in_small_batches(encoded).select("doc_id", "ids").mapInArrow(labelled, "doc_id long, ids binary, decoded string")

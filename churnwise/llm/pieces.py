@@ -43,9 +43,12 @@ class PieceCache:
     def __init__(self, encode: Callable[[str], bytes], most_bytes: int = 100_000_000):
         self.encode, self.most_bytes, self.known, self.bytes = encode, most_bytes, {}, 0
 
+    def clear(self) -> None:
+        self.known, self.bytes = {}, 0
+
     def all(self, pieces: list[str]) -> list[bytes]:
         if self.bytes > self.most_bytes:
-            self.known, self.bytes = {}, 0
+            self.clear()
         known, encode = self.known, self.encode
         out = [known.get(piece) for piece in pieces]
         for i, found in enumerate(out):

@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.batches import in_small_batches
+
 #: Kinds of span, in the order that breaks ties between equal starts.
 KINDS = ("assign", "access", "hex", "account", "key", "endpoint")
 BASE_KINDS = KINDS[:3]
@@ -123,7 +125,7 @@ def find_secrets(docs: DataFrame, scope_chars: int = 200) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["doc_id", "secrets"])
 
     schema = "doc_id long, secrets array<struct<kind: string, start: long, end: long>>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scanned, schema)
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(scanned, schema)
 
 
 def redact(text: str | None, mark: str = "[secret]", scope_chars: int = 200) -> str | None:
@@ -143,5 +145,5 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]", scope_chars: int = 2
     def redacted(texts):
         return texts.map(lambda text: redact(text, mark, scope_chars), na_action="ignore")
 
-    clean = docs.withColumn("text", redacted("text"))
+    clean = in_small_batches(docs).withColumn("text", redacted("text"))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean

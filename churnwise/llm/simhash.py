@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.batches import in_small_batches
 from churnwise.llm.components import connected_components
 from churnwise.llm.stored import store
 
@@ -68,7 +69,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4, *keys: str) -> DataFra
             yield pa.RecordBatch.from_arrays([*ids, pa.array(prints.view(np.int64))], [*names, "fingerprint"])
 
     schema = ", ".join(f"{name} long" for name in [*names, "fingerprint"])
-    return docs.select(*(F.col(name).cast("long") for name in names), "text").mapInArrow(hashed, schema)
+    return in_small_batches(docs).select(*(F.col(name).cast("long") for name in names), "text").mapInArrow(hashed, schema)
 
 
 def segments(max_bits: int, rows: int) -> list[tuple[int, int, int]]:

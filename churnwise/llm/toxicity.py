@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.batches import in_small_batches
+
 PLACES = 1 << 20
 # Upper case to lower, punctuation to spaces; bytes of other letters stay.
 _PLAIN = bytes.maketrans(
@@ -107,7 +109,7 @@ def score_toxicity(docs: DataFrame, model: dict[int, float]) -> DataFrame:
     Null and empty texts get the score of a text without words; repeated rows are kept; an empty
     table gives an empty result; other columns are ignored.
     """
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), _scorer(model)("text").alias("score"))
+    return in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), _scorer(model)("text").alias("score"))
 
 
 def _scorer(model: dict[int, float]):
@@ -129,4 +131,4 @@ def _scorer(model: dict[int, float]):
 
 def keep_clean(docs: DataFrame, model: dict[int, float], reject_at: float = 0.7) -> DataFrame:
     """Rows of ``docs``, with all their columns, whose text scores below ``reject_at``."""
-    return docs.where(_scorer(model)("text") < reject_at)
+    return in_small_batches(docs).where(_scorer(model)("text") < reject_at)
