@@ -84,6 +84,16 @@ def _joined(history: np.ndarray, token: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))) * _MIX
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts with all their lowest bytes first, then the next ones: those are nearly all zero and compress away."""
+    return counts.view(np.uint8).reshape(-1, counts.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _slices(owner: np.ndarray, owners: int) -> Iterator[np.ndarray]:
     """Places of each owner's entries, in order."""
     return np.split(np.argsort(owner, kind="stable"), np.cumsum(np.bincount(owner, minlength=owners))[:-1])
@@ -132,7 +142,7 @@ def score_texts(
         out = [
             {
                 "block": number, "owner": owner, "words": texts.words[w].tobytes(), "phrases": keys[p].tobytes(),
-                "word_counts": word_counts[w].tobytes(), "phrase_counts": phrase_counts[p].tobytes(),
+                "word_counts": _packed(word_counts[w]), "phrase_counts": _packed(phrase_counts[p]),
             }
             for owner, w, p in texts.questions()
         ]
@@ -140,14 +150,15 @@ def score_texts(
 
     def answered(table: pa.Table) -> pa.Table:
         read = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
-        words, word_totals = _add_up(read("words", np.uint64), read("word_counts", np.uint32))
-        _, phrase_totals = _add_up(read("phrases", np.uint32), read("phrase_counts", np.uint32))
+        counts = lambda name: [_unpacked(x, np.uint32) for x in table.column(name).to_pylist()]
+        words, word_totals = _add_up(read("words", np.uint64), counts("word_counts"))
+        _, phrase_totals = _add_up(read("phrases", np.uint32), counts("phrase_counts"))
         return pa.table(
             {
                 "block": table.column("block"),
                 "owner": table.column("owner"),
-                "word_totals": pa.array([t.tobytes() for t in word_totals], pa.binary()),
-                "phrase_totals": pa.array([t.astype(np.uint32).tobytes() for t in phrase_totals], pa.binary()),
+                "word_totals": pa.array([_packed(t) for t in word_totals], pa.binary()),
+                "phrase_totals": pa.array([_packed(t.astype(np.uint32)) for t in phrase_totals], pa.binary()),
                 # The owner's share of the vocabulary, told once.
                 "tokens": [int(words.sum())] + [0] * (len(table) - 1),
                 "vocabulary": [int((words > 0).sum())] + [0] * (len(table) - 1),
@@ -174,8 +185,8 @@ def score_texts(
         word_totals, phrase_totals = np.zeros(len(own.words)), np.zeros(len(own.phrases))
         packed = {r["owner"]: r for r in answer.select(["owner", "word_totals", "phrase_totals"]).to_pylist()}
         for owner, w, p in own.questions():
-            word_totals[w] = np.frombuffer(packed[owner]["word_totals"], np.uint64)
-            phrase_totals[p] = np.frombuffer(packed[owner]["phrase_totals"], np.uint32)
+            word_totals[w] = _unpacked(packed[owner]["word_totals"], np.uint64)
+            phrase_totals[p] = _unpacked(packed[owner]["phrase_totals"], np.uint32)
         steps = walk(own, word_totals, phrase_totals, tokens, vocabulary, starts, strengths, discount)
         count = word_totals[own.word_at]
         per_text = lambda values: np.bincount(own.text_of, values, len(own.sizes))
