@@ -9,6 +9,9 @@ is at most the product of the two remaining lengths, so a pair is dropped as
 soon as it cannot reach the threshold.  The result is exact.  Vectors of different
 lengths have no cosine, so each length present has axes and tiles of its own.
 
+Every tile is stored once, as one row, and tasks read the tiles they compare from
+there, so that the space taken grows with the table and not with the pairs of tiles.
+
 Tile pairs report link counts and one link towards each local group's smallest
 member, never the pairs themselves, so dense groups cost no extra rows.
 """
@@ -23,11 +26,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.batches import in_small_batches
 from churnwise.llm.components import connected_components
 from churnwise.llm.stored import store
 
 # Bins along the first axis, over [-1, 1]; the histogram's size does not depend on the data.
 _BINS = 1 << 16
+# Columns of a stored tile.
+_TILE = ["tile", "end", "nodes", "copies", "units"]
+# Most bytes of a tile's vectors, and how many rows of two tiles are multiplied at a time.
+_TILE_BYTES, _PART_ROWS = 4 << 20, 2048
 # Rounding slack of bounds and sums of products of unit vectors.
 _SLACK = 1e-12
 
@@ -35,7 +43,7 @@ _SLACK = 1e-12
 def similar_vectors(
     vectors: DataFrame,
     threshold: float = 0.95,
-    tile_rows: int = 2048,
+    tile_rows: int = 8192,
     leading: tuple[int, ...] = (16, 32),
 ) -> DataFrame:
     """Links of cosine ``threshold`` or more among all rows of ``vectors`` (``vec_id``, ``embedding``).
@@ -43,7 +51,7 @@ def similar_vectors(
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked directly) and
     ``component_id`` (smallest vec_id reachable, its own included).  Null vectors, zero vectors and
     those with a null or non-finite component link with nothing; all others are compared with every
-    vector of the same length.  Repeated rows count as vectors of their own; an empty table gives an
+    vector of the same length.  Tiles have ``tile_rows`` rows, or fewer where vectors are long.  Repeated rows count as vectors of their own; an empty table gives an
     empty result.  ``leading`` lists after how many coordinates pairs are tested against the threshold.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
@@ -161,7 +169,7 @@ def _tile_links(classes: DataFrame, width: int, threshold: float, tile_rows: int
         counts[place] = n
     # Unit vectors of this cosine are at most so far apart, and no farther along any axis.
     reach = float(np.sqrt(max(0.0, 2 - 2 * threshold))) + _SLACK
-    strip, first_tile, tiles, last = _strips(counts, tile_rows, reach)
+    strip, first_tile, tiles, last = _strips(counts, max(1, min(tile_rows, _TILE_BYTES // (8 * width))), reach)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each vector with its tile and the last tile that its tile meets."""
@@ -170,44 +178,68 @@ def _tile_links(classes: DataFrame, width: int, threshold: float, tile_rows: int
             tile = first_tile[own] + batch.column(0).to_numpy() % tiles[own]
             end = first_tile[last[own]] + tiles[last[own]] - 1
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), batch.column(3), pa.array(tile), pa.array(end), pa.array(_first_met(own))],
-                ["node", "copies", "unit", "tile", "end", "start"],
+                [batch.column(0), batch.column(1), batch.column(3), pa.array(tile), pa.array(end)],
+                ["node", "copies", "unit", "tile", "end"],
             )
 
-    def _first_met(own: np.ndarray) -> np.ndarray:
-        """First tile of the first strip that reaches this one."""
-        return first_tile[np.searchsorted(last, own, side="left")]
-
-    def compared(table: pa.Table) -> pa.Table:
-        tile = table.column("tile").to_numpy()
-        split = np.argsort(tile, kind="stable")
-        unit = np.frombuffer(b"".join(table.column("unit").to_pylist()), np.float64).reshape(-1, width)[split]
-        copies = table.column("copies").to_numpy()[split]
-        node = table.column("node").to_numpy()[split]
-        tile = tile[split]
-        same = tile[0] == tile[-1]
-        cut = 0 if same else int(np.searchsorted(tile, tile[-1]))
-        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
-        if low != high and same:  # the other tile of the pair has no vectors
-            a = b = np.zeros(0, np.int64)
-        else:
-            a, b = linked_pairs(unit[: cut or None], unit[cut:], threshold, leading)
-            b = b + cut
-            if same:
-                a, b = a[a < b], b[a < b]
-        links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
-        roots = node[local_roots(len(node), a, b)]
-        some = links > 0
-        return pa.table({"node": node[some], "links": links[some].astype(np.int64), "root": roots[some]})
-
-    meets = placed.mapInArrow(dealt, "node long, copies long, unit binary, tile long, end long, start long").withColumn(
-        "met", F.explode(F.sequence("start", "end"))
-    )
-    return (
-        meets.select("node", "copies", "unit", "tile", F.least("tile", "met").alias("low"), F.greatest("tile", "met").alias("high"))
-        .groupBy("low", "high")
-        .applyInArrow(compared, "node long, links long, root long")
+    def gathered(table: pa.Table) -> pa.Table:
+        numbers = [[table.column(name).to_numpy().tobytes()] for name in ("node", "copies")]
+        units = [b"".join(table.column("unit").to_pylist())]
+        return pa.table([table.column("tile")[:1], table.column("end")[:1], *map(pa.array, numbers), pa.array(units, pa.binary())], _TILE)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):  # a row holds two whole tiles
+                row = [column[i].as_py() for column in batch.columns]
+                one, other = row[: len(_TILE)], row[len(_TILE) :]
+                same = one[0] == other[0]
+                found = tile_links(_unpacked(*one[2:], width), None if same else _unpacked(*other[2:], width), threshold, leading)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, found)], ["node", "links", "root"])
+
+    stored, _ = store(
+        placed.mapInArrow(dealt, "node long, copies long, unit binary, tile long, end long")
+        .repartition(int(tiles.sum()), "tile")
+        .groupBy("tile")
+        .applyInArrow(gathered, "tile long, end long, nodes binary, copies binary, units binary"),
+        "vector-tiles",
     )
+    others = stored.toDF(*[f"other_{name}" for name in _TILE])
+    in_reach = F.greatest("tile", "other_tile") <= F.least("end", "other_end")
+    # Of the two orders of a pair one is kept, in turns, so that all tasks have a like share.
+    even = (F.col("tile") + F.col("other_tile")) % 2 == 0
+    once = (F.col("tile") == F.col("other_tile")) | ((F.col("tile") < F.col("other_tile")) == even)
+    # The hint has tasks read both sides where they are stored, without an exchange.
+    pairs = stored.join(others.hint("shuffle_replicate_nl"), in_reach & once)
+    return in_small_batches(pairs).mapInArrow(compared, "node long, links long, root long")
+
+
+def _unpacked(nodes: bytes, copies: bytes, units: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.frombuffer(nodes, np.int64), np.frombuffer(copies, np.int64), np.frombuffer(units).reshape(-1, width)
+
+
+def tile_links(
+    one: tuple[np.ndarray, ...], other: tuple[np.ndarray, ...] | None, threshold: float, leading: tuple[int, ...]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nodes with links between two tiles (or inside ``one``), how many rows each links with, and a node it reaches.
+
+    A tile is its nodes, their copies and their unit vectors.  Pairs are found for a part of both
+    tiles at a time and only counted, so a dense group takes no more memory than a part does.
+    """
+    left, right = one[2], (other or one)[2]
+    node, copies = (np.concatenate(both) for both in zip(one[:2], other[:2])) if other else one[:2]
+    links, reached = np.zeros(len(node), np.int64), [np.zeros((2, 0), np.int64)]
+    for i in range(0, len(left), _PART_ROWS):
+        for j in range(0 if other else i, len(right), _PART_ROWS):
+            a, b = linked_pairs(left[i : i + _PART_ROWS], right[j : j + _PART_ROWS], threshold, leading)
+            a, b = a + i, b + j + (len(left) if other else 0)
+            a, b = a[a < b], b[a < b]
+            if len(a):
+                links += (np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))).astype(np.int64)
+                root = local_roots(len(node), a, b)
+                moved = np.nonzero(root != np.arange(len(node)))[0]
+                reached.append(np.stack([moved, root[moved]]))
+    some = links > 0
+    return node[some], links[some], node[local_roots(len(node), *np.concatenate(reached, 1))][some]
 
 
 def linked_pairs(left: np.ndarray, right: np.ndarray, threshold: float, leading: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
