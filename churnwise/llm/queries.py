@@ -110,6 +110,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     edited = F.struct(F.col("edited").alias("text"), F.unhex(F.sha2("edited", 256)).alias("sha256"))
     versions = texts.select("row", F.explode(F.array(own, edited)).alias("version")).select("row", "version.*")
     sampled = weighted_sets.fingerprints(versions, ["row", "sha256"])
+    sampled = sampled.select("row", "sha256", weighted_sets.packed("samples").alias("samples"))
     both = sampled.groupBy("row").agg(
         F.lower(F.hex(F.max("sha256"))).alias("edited_sha256"),
         F.max(F.when(F.col("sha256").isNull(), F.col("samples"))).alias("own"),
@@ -117,14 +118,15 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     prints, _ = store(order.join(both, "row"), "fingerprints")
     following = prints.select(F.col("row").alias("next_row"), F.col("own").alias("next"))
+    own, edited, after = map(weighted_sets.unpacked, ("own", "edited", "next"))
     return prints.join(following, "next_row").select(
         "doc_id",
         F.col("n_chars").cast("long").alias("n_chars"),
         "edited_sha256",
-        weighted_sets.as_text("own").alias("fingerprint"),
-        weighted_sets.as_text("edited").alias("edited_fingerprint"),
-        weighted_sets.likeness("own", "edited").alias("near_edited"),
-        weighted_sets.likeness("own", "next").alias("near_next"),
+        F.lower(F.hex("own")).alias("fingerprint"),
+        F.lower(F.hex("edited")).alias("edited_fingerprint"),
+        weighted_sets.likeness(own, edited).alias("near_edited"),
+        weighted_sets.likeness(own, after).alias("near_next"),
     )
 
 

@@ -21,29 +21,39 @@ from churnwise.llm.stored import store
 
 #: Places of a fingerprint: the standard error of a likeness is 0.044 at most.
 SAMPLES = 128
-# Places drawn from one row; Spark compiles aggregations of up to 100 columns only.
-_BAND = 32
+# Places drawn from one row; with more, the compiled aggregation is too long for the JVM to optimise.
+_BAND = 8
+# The smallest height of a text of n words is exponentially distributed with mean 1 / n.  It exceeds this many
+# times its mean once in 10 ** 14 places, so higher draws need no working out.
+_HIGHEST = 32.0
 #: What separates words: ASCII white space.
 GAPS = r"[\x20\x09-\x0D]+"
 # Bits of a uniform number, and of the name of a sample.
 _UNIFORM_BITS, _NAME_BITS = 25, 20
+_DIGITS = _NAME_BITS // 4
 
 
 def _uniform(bits: Column, first: int, width: int = _UNIFORM_BITS) -> Column:
     """Uniform number in (0, 1) from ``width`` bits of a hash."""
-    return (F.shiftrightunsigned(bits, first).bitwiseAND(F.lit((1 << width) - 1)) + F.lit(0.5)) / F.lit(float(1 << width))
+    return (F.shiftrightunsigned(bits, first).bitwiseAND(F.lit((1 << width) - 1)) + F.lit(0.5)) * F.lit(2.0**-width)
 
 
 def _sample(place: int) -> Column:
     """Height and name of the draw of ``term`` with log-weight ``size``, packed in one long that sorts by height.
 
-    ``place`` counts within the row's ``band``.
+    ``place`` counts within the row's ``band``.  Null if the height is certainly above the text's ``_HIGHEST``:
+    most are, and a bound without logarithms tells.  Null inputs then spare the rest of the work.
     """
     seed = F.col("band") * (2 * _BAND) + 2 * place
     one, two = F.xxhash64("term", seed), F.xxhash64("term", seed + 1)
-    step = -F.ln(_uniform(one, 0) * _uniform(one, _UNIFORM_BITS))
-    height = F.ln(-F.ln(_uniform(two, 0) * _uniform(two, _UNIFORM_BITS)))
+    fall, rise = (_uniform(bits, 0) * _uniform(bits, _UNIFORM_BITS) for bits in (one, two))
     shift = _uniform(one.bitwiseXOR(two), 2 * _UNIFORM_BITS, 14)
+    # The height is -ln(rise) * fall ** p / weight, where p is 1 - shift for weight 1 and at most 1 for others.
+    # -ln(x) >= 1 - x, and x ** p >= x / (x + p * (1 - x)).
+    power = F.greatest(1 - shift, "several")
+    low = (1 - rise) * fall <= F.col("highest") * (fall + power * (1 - fall))
+    step = -F.ln(F.when(low, fall))
+    height = F.ln(-F.ln(F.when(low, rise)))
     level = F.floor(F.col("size") / step + shift)
     log_height = height - step * (level - shift + 1)
     name = F.col("term").bitwiseXOR(level * 7919).bitwiseAND(F.lit((1 << _NAME_BITS) - 1))
@@ -58,8 +68,15 @@ def fingerprints(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> D
     columns are ignored.
     """
     words = F.split(F.coalesce("text", F.lit("")), GAPS)
-    terms = texts.select(*keys, F.explode(words).alias("word")).select(*keys, F.xxhash64("word").alias("term"))
-    counts = terms.groupBy(*keys, "term").agg(F.ln(F.count("*")).alias("size"))
+    split = texts.select(*keys, words.alias("words")).select(*keys, F.size("words").alias("total"), F.explode("words").alias("word"))
+    terms = split.groupBy(*keys, "total", F.xxhash64("word").alias("term")).agg(F.count("*").alias("n"))
+    counts = terms.select(
+        *keys,
+        "term",
+        F.ln("n").alias("size"),
+        F.when(F.col("n") > 1, 1.0).otherwise(0.0).alias("several"),
+        (F.col("n") * _HIGHEST / F.col("total")).alias("highest"),
+    )
     bands = F.explode(F.array(*map(F.lit, range(math.ceil(samples / _BAND))))).alias("band")
     drawn = counts.select("*", bands).groupBy(*keys, "band").agg(*(F.min(_sample(i)).alias(f"s{i}") for i in range(_BAND)))
     name = lambda i: F.col(f"s{i}").bitwiseAND(F.lit((1 << _NAME_BITS) - 1)).cast("int")
@@ -76,7 +93,19 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 def as_text(samples: Column | str) -> Column:
     """A fingerprint as five hexadecimal digits for each sample."""
-    return F.array_join(F.transform(samples, lambda s: F.lpad(F.lower(F.hex(s)), _NAME_BITS // 4, "0")), "")
+    return F.array_join(F.transform(samples, lambda s: F.lpad(F.lower(F.hex(s)), _DIGITS, "0")), "")
+
+
+def packed(samples: Column | str) -> Column:
+    """A fingerprint of an even number of samples in as many bits as they have, to be stored or sent."""
+    return F.unhex(as_text(samples))
+
+
+def unpacked(fingerprint: Column | str) -> Column:
+    """The samples of a ``packed`` fingerprint, each as its hexadecimal digits."""
+    digits = F.lower(F.hex(fingerprint))
+    places = F.sequence(F.lit(0), (F.length(digits) / _DIGITS).cast("int") - 1)
+    return F.transform(places, lambda i: F.substring(digits, i * _DIGITS + 1, F.lit(_DIGITS)))
 
 
 def neighbours(docs: DataFrame, row: str = "row") -> DataFrame:

@@ -267,6 +267,14 @@ def test_fingerprints_of_the_usual_size_tell_likeness_closely(spark):
     assert np.sqrt((errors**2).mean()) < 0.05
 
 
+def test_packed_fingerprints_keep_every_sample_in_twenty_bits(spark):
+    samples = F.array(*map(F.lit, [0, 5, 70_000, (1 << 20) - 1]))
+    packed = spark.range(1).select(weighted_sets.packed(samples).alias("packed"))
+    row = packed.select(F.length("packed").alias("size"), weighted_sets.unpacked("packed").alias("digits")).first()
+    assert row.size == 10
+    assert [int(digits, 16) for digits in row.digits] == [0, 5, 70_000, (1 << 20) - 1]
+
+
 def test_edited_texts_take_their_end_from_the_next_document(spark):
     texts = ["abcde", "12", None, "é€😀xyz"]
     docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "row long, doc_id long, text string")
