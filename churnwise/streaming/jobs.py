@@ -23,6 +23,7 @@ same queries run continuously with a processing-time trigger.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 
 from pyspark.ml import PipelineModel
 from pyspark.errors import AnalysisException
@@ -45,6 +46,8 @@ from churnwise.sources.tables import (
 )
 
 BATCH_COLUMN = "batch_id"
+# Rows of a day that one task writes to the event table, about.
+ROWS_PER_FILE = 1_000_000
 
 # Reference SQL (DuckDB): the distinct usage rows with their calendar day.
 EVENTS_INGEST_SQL = """
@@ -197,7 +200,8 @@ def stream_events_ingest(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = with_event_day(batch).select(*_INGESTED_COLUMNS).dropDuplicates()
-        days = [r["event_day"] for r in rows.select("event_day").distinct().collect()]  # days of one batch
+        sizes = dict(map(tuple, with_event_day(batch).groupBy("event_day").count().collect()))  # days of one batch
+        days = list(sizes)
         if not days:
             return
         try:
@@ -208,10 +212,11 @@ def stream_events_ingest(
             if not _nothing_written(error):
                 raise
             fresh = rows
-        # One file per touched day and batch: without the exchange every task
-        # would add a file to every day it saw, and later batches would read
-        # ever more small files.
-        fresh.repartition("event_day").write.mode("append").partitionBy("event_day").parquet(table_dir)
+        # One file per touched day and batch, more only if a day is large: without
+        # the exchange every task would add a file to every day it saw, and later
+        # batches would read ever more small files.
+        part = F.pmod(F.hash("event_id"), F.lit(math.ceil(max(sizes.values()) / ROWS_PER_FILE)))
+        fresh.repartition("event_day", part).write.mode("append").partitionBy("event_day").parquet(table_dir)
 
     run_available(events.writeStream.foreachBatch(handle), checkpoint, "events_ingest")
     return spark.read.parquet(table_dir).select(*_INGESTED_COLUMNS)

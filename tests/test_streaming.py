@@ -56,6 +56,20 @@ def test_event_ingest_drops_replays_across_batches(spark, work_dir):
     assert out.where(F.col("event_day") == dt.date(2025, 6, 1)).count() == 2
 
 
+def test_event_ingest_spreads_a_large_day_over_tasks(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "ROWS_PER_FILE", 50)
+    day = T(2025, 6, 1, 8)
+    _land(spark.createDataFrame([(i, 5, day, "search", 1.0, day) for i in range(400)], USAGE_EVENTS_SCHEMA), f"{work_dir}/in", "a")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")  # so few rows would be merged into one task again
+    try:
+        out = jobs.stream_events_ingest(spark, f"{work_dir}/in", f"{work_dir}/events", f"{work_dir}/ckpt")
+    finally:
+        spark.conf.unset(merging)
+    assert out.count() == out.distinct().count() == 400
+    assert len(out.inputFiles()) > 1
+
+
 def test_feature_stream_equals_batch(spark, work_dir):
     customers = spark.createDataFrame(
         [(5, "pro", dt.date(2024, 1, 1), None, 1), (6, "free", dt.date(2024, 2, 1), dt.date(2026, 1, 1), 0)],
