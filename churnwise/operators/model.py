@@ -35,6 +35,8 @@ MAX_BINS = 128
 # Fixed number of partitions the training rows are arranged into, so the
 # same seed gives the same forest whatever the input partitioning was.
 LEAST_PARTITIONS, ROWS_PER_PARTITION = 8, 20_000
+# Trees that may grow deeper remember each row's node instead of walking there anew at every level.
+WALKED_DEPTH = 8
 
 SCALED_PREFIX = "scaled_"
 # Tells the forest that the label has two classes even where the train rows hold one.
@@ -57,6 +59,7 @@ def scaler_transformer(stats: list[tuple[str, float, float]]) -> SQLTransformer:
 def forest(params: dict | None = None, weight_col: str = "weight") -> RandomForestClassifier:
     """The forest with the project's settings; ``params`` overrides them."""
     settings = {**FOREST_PARAMS, **(params or {})}
+    settings.setdefault("cacheNodeIds", settings["maxDepth"] > WALKED_DEPTH)
     return RandomForestClassifier(
         featuresCol="features",
         labelCol="label",

@@ -87,3 +87,7 @@ def test_table_and_request_routes_agree(spark, run):
     routed = ML.score_items(run.model, R.valid_single_items(R.validated_items(requests))).collect()
     key = lambda r: (r["customer_id"], r["churn_prob"], r["churn_flag"], r["risk_tier"])
     assert sorted(map(key, direct)) == sorted(map(key, routed))
+
+
+def test_only_deep_trees_remember_the_nodes_of_rows(spark):
+    assert ML.forest({"maxDepth": 12}).getCacheNodeIds() and not ML.forest().getCacheNodeIds()
