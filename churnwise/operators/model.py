@@ -32,9 +32,10 @@ from churnwise.functions.tiers import churn_flag, risk_tier
 # Bins per input for split candidates: room for every recency day of a
 # 90-day window and for the plan codes.
 MAX_BINS = 128
-# Fixed number of partitions the training rows are arranged into, so the
-# same seed gives the same forest whatever the input partitioning was.
-LEAST_PARTITIONS, ROWS_PER_PARTITION = 8, 20_000
+# The number of partitions that training rows are arranged into follows the rows alone, so the
+# same seed gives the same forest whatever the input partitioning was.  Every partition sends
+# histograms of all the nodes that grow, so small partitions cost more than they gain.
+LEAST_PARTITIONS, ROWS_PER_PARTITION = 8, 250_000
 # Trees that may grow deeper remember each row's node instead of walking there anew at every level.
 WALKED_DEPTH = 8
 
@@ -69,6 +70,11 @@ def forest(params: dict | None = None, weight_col: str = "weight") -> RandomFore
     )
 
 
+def partitions_for(rows: int) -> int:
+    """Partitions that so many training rows are arranged into."""
+    return max(LEAST_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION))
+
+
 def fit_model(train: DataFrame, stats: list[tuple[str, float, float]], params: dict | None = None) -> PipelineModel:
     """Fit scaler -> assembler -> forest on raw train rows with ``churned`` and ``weight``.
 
@@ -81,7 +87,7 @@ def fit_model(train: DataFrame, stats: list[tuple[str, float, float]], params: d
     arranged = (
         train.select("customer_id", *[F.col(n).cast("double") for n in MODEL_INPUTS], "weight",
                      F.col("churned").cast("double").alias("label", metadata=_TWO_CLASSES))
-        .repartition(max(LEAST_PARTITIONS, math.ceil(train.count() / ROWS_PER_PARTITION)), "customer_id")
+        .repartition(partitions_for(train.count()), "customer_id")
         .sortWithinPartitions("customer_id", *MODEL_INPUTS)
     )
     return pipeline.fit(arranged)

@@ -91,3 +91,7 @@ def test_table_and_request_routes_agree(spark, run):
 
 def test_only_deep_trees_remember_the_nodes_of_rows(spark):
     assert ML.forest({"maxDepth": 12}).getCacheNodeIds() and not ML.forest().getCacheNodeIds()
+
+
+def test_forests_of_many_rows_learn_from_few_partitions():
+    assert [ML.partitions_for(n) for n in (0, 5_000, 2_000_000, 3_000_000)] == [8, 8, 8, 12]
