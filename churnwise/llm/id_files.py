@@ -9,6 +9,7 @@ leaves none half written, and any store that Spark reaches can hold them.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -25,6 +26,8 @@ from churnwise.llm.pieces import PieceCache, cut, laid_out, plain, text_chunks
 _SEGMENT = (
     "part int, segment long, n_ids long, doc_ids array<long>, lengths array<long>, words binary, block_starts array<long>"
 )
+# Rare words are most of all distinct ones; what is forgotten has to be encoded again.
+_CACHE_BYTES = 200_000_000
 _caches: dict[str, PieceCache] = {}
 
 
@@ -36,6 +39,8 @@ def _piece_cache(tokenizer_json: str) -> PieceCache:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         model, symbols = tokenizer.model, dict(enumerate(byte_symbols()))
         space = symbols[ord(" ")]
+        # Pieces have few ids, for which this takes a fraction of an array's time.
+        as_bytes = lambda ids: struct.pack(f"<{len(ids)}I", *ids)
 
         def encode(piece: str) -> bytes:
             word, mark = piece, b""
@@ -48,11 +53,11 @@ def _piece_cache(tokenizer_json: str) -> PieceCache:
             if word[:1] == " " and word[1:].isalpha():
                 # One word with its space is what the vocabulary's merges work on, as they are.
                 plain = word[1:] if word.isascii() else word[1:].encode().decode("latin-1").translate(symbols)
-                return np.array([token.id for token in model.tokenize(space + plain)], "<u4").tobytes() + mark
-            return np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+                return as_bytes([token.id for token in model.tokenize(space + plain)]) + mark
+            return as_bytes(tokenizer.encode(piece, add_special_tokens=False).ids)
 
-        marks = {m: np.array(tokenizer.encode(m, add_special_tokens=False).ids, "<u4").tobytes() for m in ",."}
-        cache = _caches[tokenizer_json] = PieceCache(encode)
+        marks = {m: as_bytes(tokenizer.encode(m, add_special_tokens=False).ids) for m in ",."}
+        cache = _caches[tokenizer_json] = PieceCache(encode, _CACHE_BYTES)
     return _caches[tokenizer_json]
 
 

@@ -79,7 +79,11 @@ def cut(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         breaks = at == words.index(_BREAK)
         bare |= breaks
         bare[1:] |= breaks[:-1]
-    used, places = np.unique(at * 2 + bare, return_inverse=True)
+    keys = at * 2 + bare
+    # Keys are below twice the number of words, so marking them finds the distinct ones without a sort.
+    present = np.zeros(2 * len(words), bool)
+    present[keys] = True
+    used, places = np.flatnonzero(present), (np.cumsum(present) - 1)[keys]
     pieces = [("\n" if words[k >> 1] == _BREAK else words[k >> 1]) if k & 1 else " " + words[k >> 1] for k in used.tolist()]
     return pieces, places, np.diff(offsets)
 
