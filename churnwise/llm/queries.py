@@ -106,16 +106,15 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     order, _ = store(weighted_sets.neighbours(docs), "neighbours")
     texts = weighted_sets.edited_texts(docs, order)
     # Partitioned by row already: both versions are counted and sampled without another shuffle.
-    own = F.struct("text", F.lit(None).cast("binary").alias("sha256"))
-    edited = F.struct(F.col("edited").alias("text"), F.unhex(F.sha2("edited", 256)).alias("sha256"))
-    versions = texts.select("row", F.explode(F.array(own, edited)).alias("version")).select("row", "version.*")
-    sampled = weighted_sets.fingerprints(versions, ["row", "sha256"])
-    sampled = sampled.select("row", "sha256", weighted_sets.packed("samples").alias("samples"))
-    both = sampled.groupBy("row").agg(
-        F.lower(F.hex(F.max("sha256"))).alias("edited_sha256"),
-        F.max(F.when(F.col("sha256").isNull(), F.col("samples"))).alias("own"),
-        F.max(F.when(F.col("sha256").isNotNull(), F.col("samples"))).alias("edited"),
+    version = lambda text, changed: F.struct(F.col(text).alias("text"), F.lit(changed).alias("changed"))
+    both_texts = F.explode(F.array(version("text", False), version("edited", True))).alias("version")
+    sampled = weighted_sets.fingerprints(texts.select("row", both_texts).select("row", "version.*"), ["row", "changed"])
+    sampled = sampled.select("row", "changed", weighted_sets.packed("samples").alias("samples"))
+    prints_of = sampled.groupBy("row").agg(
+        F.max(F.when(~F.col("changed"), F.col("samples"))).alias("own"),
+        F.max(F.when(F.col("changed"), F.col("samples"))).alias("edited"),
     )
+    both = texts.select("row", F.sha2("edited", 256).alias("edited_sha256")).join(prints_of, "row")
     prints, _ = store(order.join(both, "row"), "fingerprints")
     following = prints.select(F.col("row").alias("next_row"), F.col("own").alias("next"))
     own, edited, after = map(weighted_sets.unpacked, ("own", "edited", "next"))

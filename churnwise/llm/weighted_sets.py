@@ -1,10 +1,10 @@
 """Document fingerprints by consistent weighted sampling of word counts.
 
-A text is a set of words weighted by how often they occur.  For each of the
-fingerprint's places every word draws a gamma-distributed step and height that
-depend on the word and the place only, which makes the smallest height a fair
-draw: two texts draw the same sample with a probability equal to their
-generalised Jaccard similarity, the sum of smaller weights over that of larger ones.
+A text is a set of words weighted by how often they occur: the n-th occurrence of a word is an
+element of weight one.  Every element throws darts, round by round, each at one of the
+fingerprint's places and at a height in its round that depend on the element and the round only.
+The lowest dart of a place is a fair draw: two texts draw the same sample with a probability equal
+to their generalised Jaccard similarity, the sum of smaller weights over that of larger ones.
 
 All steps are DataFrame expressions.  Words are counted and sampled where a
 text lies; only fingerprints travel.
@@ -21,43 +21,32 @@ from churnwise.llm.stored import store
 
 #: Places of a fingerprint: the standard error of a likeness is 0.044 at most.
 SAMPLES = 128
-# Places drawn from one row; with more, the compiled aggregation is too long for the JVM to optimise.
+# Darts that a text throws for each place, at least.  A place stays without one once in 10 ** 13 places;
+# darts of later rounds are never the lowest of a place that has one.
+_DARTS = 32
+# Places that are collected together.
 _BAND = 8
-# The smallest height of a text of n words is exponentially distributed with mean 1 / n.  It exceeds this many
-# times its mean once in 10 ** 14 places, so higher draws need no working out.
-_HIGHEST = 32.0
 #: What separates words: ASCII white space.
 GAPS = r"[\x20\x09-\x0D]+"
-# Bits of a uniform number, and of the name of a sample.
-_UNIFORM_BITS, _NAME_BITS = 25, 20
+# Bits of a dart's height within its round; the lowest of them are the name of a sample.
+_HEIGHT_BITS, _NAME_BITS = 44, 20
 _DIGITS = _NAME_BITS // 4
 
 
-def _uniform(bits: Column, first: int, width: int = _UNIFORM_BITS) -> Column:
-    """Uniform number in (0, 1) from ``width`` bits of a hash."""
-    return (F.shiftrightunsigned(bits, first).bitwiseAND(F.lit((1 << width) - 1)) + F.lit(0.5)) * F.lit(2.0**-width)
-
-
-def _sample(place: int) -> Column:
-    """Height and name of the draw of ``term`` with log-weight ``size``, packed in one long that sorts by height.
-
-    ``place`` counts within the row's ``band``.  Null if the height is certainly above the text's ``_HIGHEST``:
-    most are, and a bound without logarithms tells.  Null inputs then spare the rest of the work.
-    """
-    seed = F.col("band") * (2 * _BAND) + 2 * place
-    one, two = F.xxhash64("term", seed), F.xxhash64("term", seed + 1)
-    fall, rise = (_uniform(bits, 0) * _uniform(bits, _UNIFORM_BITS) for bits in (one, two))
-    shift = _uniform(one.bitwiseXOR(two), 2 * _UNIFORM_BITS, 14)
-    # The height is -ln(rise) * fall ** p / weight, where p is 1 - shift for weight 1 and at most 1 for others.
-    # -ln(x) >= 1 - x, and x ** p >= x / (x + p * (1 - x)).
-    power = F.greatest(1 - shift, "several")
-    low = (1 - rise) * fall <= F.col("highest") * (fall + power * (1 - fall))
-    step = -F.ln(F.when(low, fall))
-    height = F.ln(-F.ln(F.when(low, rise)))
-    level = F.floor(F.col("size") / step + shift)
-    log_height = height - step * (level - shift + 1)
-    name = F.col("term").bitwiseXOR(level * 7919).bitwiseAND(F.lit((1 << _NAME_BITS) - 1))
-    return F.floor(log_height * (1 << 30)) * (1 << _NAME_BITS) + name
+def darts(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
+    """``keys``, ``place`` and ``height`` of all darts of the texts' words; lower bits of a height name the element."""
+    words = F.split(F.coalesce("text", F.lit("")), GAPS)
+    split = texts.select(*keys, words.alias("words")).select(*keys, F.size("words").alias("total"), F.explode("words").alias("word"))
+    terms = split.groupBy(*keys, "total", F.xxhash64("word").alias("term")).agg(F.count("*").alias("n"))
+    # Rounds that give the text enough darts; each of a word's n occurrences throws one in every round.
+    rounds = F.ceil(F.lit(samples * _DARTS) / F.col("total"))
+    thrown = terms.select(*keys, "term", "n", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") * rounds - 1)).alias("dart"))
+    turned = thrown.select(*keys, "term", F.expr("dart div n").alias("turn"), (F.col("dart") % F.col("n")).alias("occurrence"))
+    return turned.select(*keys, "turn", F.xxhash64("term", "turn", "occurrence").alias("bits")).select(
+        *keys,
+        (F.shiftrightunsigned("bits", _HEIGHT_BITS) % samples).cast("int").alias("place"),
+        F.shiftleft("turn", _HEIGHT_BITS).bitwiseOR(F.col("bits").bitwiseAND(F.lit((1 << _HEIGHT_BITS) - 1))).alias("height"),
+    )
 
 
 def fingerprints(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
@@ -67,21 +56,12 @@ def fingerprints(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> D
     word, so they equal each other and nothing else.  An empty table gives an empty result; other
     columns are ignored.
     """
-    words = F.split(F.coalesce("text", F.lit("")), GAPS)
-    split = texts.select(*keys, words.alias("words")).select(*keys, F.size("words").alias("total"), F.explode("words").alias("word"))
-    terms = split.groupBy(*keys, "total", F.xxhash64("word").alias("term")).agg(F.count("*").alias("n"))
-    counts = terms.select(
-        *keys,
-        "term",
-        F.ln("n").alias("size"),
-        F.when(F.col("n") > 1, 1.0).otherwise(0.0).alias("several"),
-        (F.col("n") * _HIGHEST / F.col("total")).alias("highest"),
-    )
-    bands = F.explode(F.array(*map(F.lit, range(math.ceil(samples / _BAND))))).alias("band")
-    drawn = counts.select("*", bands).groupBy(*keys, "band").agg(*(F.min(_sample(i)).alias(f"s{i}") for i in range(_BAND)))
-    name = lambda i: F.col(f"s{i}").bitwiseAND(F.lit((1 << _NAME_BITS) - 1)).cast("int")
-    named = drawn.select(*keys, F.struct("band", F.array(*map(name, range(_BAND))).alias("names")).alias("part"))
-    parts = named.groupBy(*keys).agg(F.array_sort(F.collect_list("part")).alias("parts"))
+    lowest = darts(texts, keys, samples).groupBy(*keys, "place").agg(F.min("height").alias("height"))
+    # Places are put side by side first, as collecting each by itself takes longer than throwing the darts.
+    name = F.col("height").bitwiseAND(F.lit((1 << _NAME_BITS) - 1)).cast("int")
+    beside = [F.max(F.when(F.col("place") % _BAND == i, name)) for i in range(_BAND)]
+    bands = lowest.groupBy(*keys, F.floor(F.col("place") / _BAND).alias("band")).agg(F.array(*beside).alias("names"))
+    parts = bands.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("band", "names"))).alias("parts"))
     return parts.select(*keys, F.slice(F.flatten("parts.names"), 1, samples).alias("samples"))
 
 

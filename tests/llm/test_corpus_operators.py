@@ -247,6 +247,16 @@ def test_long_words_are_encoded_in_little_memory():
         assert peak < 100_000_000
 
 
+def test_words_seen_before_are_not_encoded_again():
+    cache = id_files._piece_cache(_file("byte_bpe_50k.json"))
+    cache.clear()
+    cache.all([" again"])
+    cache.bytes = 150_000_000  # as after some 600,000 other words
+    cache.all([" other"])
+    assert " again" in cache.known
+    cache.clear()
+
+
 def test_weighted_samples_estimate_generalised_jaccard(spark):
     left, right = "a " * 6 + "b " * 3 + "c d e f", "a " * 2 + "b " * 6 + "c d x y"
     texts = spark.createDataFrame([(0, left), (1, right), (2, left), (3, None), (4, "")], "row long, text string")
@@ -267,6 +277,12 @@ def test_fingerprints_of_the_usual_size_tell_likeness_closely(spark):
     assert np.sqrt((errors**2).mean()) < 0.05
 
 
+def test_long_texts_throw_one_dart_for_each_word(spark):
+    texts = spark.createDataFrame([(0, " ".join(f"w{i % 4000}" for i in range(5000))), (1, "one")], "row long, text string")
+    counts = {r.row: r["count"] for r in weighted_sets.darts(texts, ["row"]).groupBy("row").count().collect()}
+    assert counts == {0: 5000, 1: 32 * weighted_sets.SAMPLES}
+
+
 def test_packed_fingerprints_keep_every_sample_in_twenty_bits(spark):
     samples = F.array(*map(F.lit, [0, 5, 70_000, (1 << 20) - 1]))
     packed = spark.range(1).select(weighted_sets.packed(samples).alias("packed"))
